@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
@@ -30,6 +31,8 @@ def _norm(value):
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
+    if isinstance(value, decimal.Decimal):
+        return float(value)
     if isinstance(value, pd.Timestamp):
         if value is pd.NaT:
             return None
