@@ -52,11 +52,24 @@ def _norm(value):
     return value
 
 
-def spark_rows(df) -> list[dict]:
+def _timestamp_columns(df) -> list[str]:
+    return [f.name for f in df.schema.fields if f.dataType.typeName() in ("timestamp", "timestamp_ntz")]
+
+
+def spark_rows(df, micros: list[str] = ()) -> list[dict]:
+    """Rows as dicts; ``micros`` timestamp columns come as epoch microseconds
+    (the data holds timestamps beyond what Python datetimes represent)."""
+    from pyspark.sql import functions as F
+
+    if micros:
+        df = df.select(*[F.unix_micros(c).alias(c) if c in micros else F.col(c) for c in df.columns])
     return [{k: _norm(v) for k, v in row.asDict(recursive=True).items()} for row in df.collect()]
 
 
-def duck_rows(con, sql: str) -> list[dict]:
+def duck_rows(con, sql: str, micros: list[str] = ()) -> list[dict]:
+    if micros:
+        replace = ", ".join(f'epoch_us("{c}") AS "{c}"' for c in micros)
+        sql = f"SELECT * REPLACE ({replace}) FROM ({sql})"
     rel = con.sql(sql)
     cols = rel.columns
     return [{c: _norm(v) for c, v in zip(cols, r)} for r in rel.fetchall()]
@@ -83,8 +96,9 @@ def _close(a, b, tol: float) -> bool:
 def assert_same(df, con, sql: str, key: list[str] | None, tol: dict[str, float] | None = None):
     """Rows must match one to one; ``key`` orders both sides (all columns when None)."""
     tol = tol or {}
-    got = spark_rows(df)
-    want = duck_rows(con, sql)
+    micros = _timestamp_columns(df)
+    got = spark_rows(df, micros)
+    want = duck_rows(con, sql, micros)
     got_cols = list(df.columns)
     want_cols = list(want[0].keys()) if want else got_cols
     assert got_cols == want_cols or not want, f"columns differ: {got_cols} vs {want_cols}"
