@@ -350,3 +350,14 @@ def signal_density_tips(lines: DataFrame) -> DataFrame:
         for t, th in SIGNAL_THRESHOLDS.items()
     ])
     return figures.select(F.inline(entries)).where(F.col("value") < F.col("threshold"))
+
+
+def late_arrival_report(lines: DataFrame, late_after_s: int = 86_400) -> DataFrame:
+    """Per UTC ingestion day: lines loaded, lines ingested more than
+    ``late_after_s`` after their order date, and the largest delay in days."""
+    lag_us = F.unix_micros("ingested_at") - F.unix_micros("order_date")
+    return lines.groupBy(F.to_date("ingested_at").alias("ingest_date")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(lag_us > late_after_s * 1_000_000).alias("late_lines"),
+        (F.max(lag_us) / F.lit(86_400_000_000.0)).alias("max_lag_days"),
+    )
