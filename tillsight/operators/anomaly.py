@@ -23,7 +23,8 @@ def _long(live: DataFrame, metrics: list[str]) -> DataFrame:
     entries = F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics
     ])
-    return live.select("seq", "ts", *SEGMENT, "orders", "inventory", "revenue", F.inline(entries))
+    keep = [c for c in live.columns if c in ("batch_hour", "hour")]
+    return live.select("seq", "ts", *keep, *SEGMENT, "orders", "inventory", "revenue", F.inline(entries))
 
 
 def _z(value: Column, mean: Column, std: Column, ok: Column) -> Column:
@@ -55,9 +56,28 @@ def detect_anomalies(
         F.avg("value").alias("g_mean"),
         F.stddev_pop("value").alias("g_std"),
     )
-    cond = [long[c].eqNullSafe(seg_stats[c]) for c in SEGMENT] + [long["metric"] == seg_stats["metric"]]
+    return score_against(long, seg_stats, glob, [], threshold, min_segment_rows, min_values, min_global_rows)
+
+
+def score_against(
+    long: DataFrame,
+    seg_stats: DataFrame,
+    glob: DataFrame,
+    extra_keys: list[str],
+    threshold: float = 2.5,
+    min_segment_rows: int = 8,
+    min_values: int = 3,
+    min_global_rows: int = 20,
+) -> DataFrame:
+    """Score long (row, metric) values against segment statistics
+    (seg_rows, seg_n, seg_mean, seg_std per segment, metric and
+    ``extra_keys``) and global statistics (g_* per metric and
+    ``extra_keys``); return the hits."""
+    cond = [long[c].eqNullSafe(seg_stats[c]) for c in SEGMENT] + [
+        long[c] == seg_stats[c] for c in ["metric", *extra_keys]
+    ]
     joined = long.join(seg_stats, cond).select(long["*"], "seg_rows", "seg_n", "seg_mean", "seg_std")
-    joined = joined.join(F.broadcast(glob), "metric")
+    joined = joined.join(F.broadcast(glob), ["metric", *extra_keys])
     v = F.col("value")
     seg_z = _z(v, F.col("seg_mean"), F.col("seg_std"),
                (F.col("seg_rows") >= min_segment_rows) & (F.col("seg_n") >= min_values))
@@ -67,7 +87,7 @@ def detect_anomalies(
     seg_hit = F.coalesce(F.abs("seg_z") > threshold, F.lit(False))
     glob_hit = ~seg_hit & F.coalesce(F.abs("glob_z") > threshold, F.lit(False))
     return scored.where(seg_hit | glob_hit).select(
-        "seq", "metric", "ts", *SEGMENT, F.col("value"),
+        "seq", "metric", *extra_keys, "ts", *SEGMENT, F.col("value"),
         F.when(seg_hit, F.col("seg_z")).otherwise(F.col("glob_z")).alias("z_score"),
         F.when(seg_hit, F.lit("segment")).otherwise(F.lit("global")).alias("scope"),
         F.coalesce("orders", F.lit(0)).cast("int").alias("orders"),
@@ -76,6 +96,62 @@ def detect_anomalies(
     )
 
 
+def hourly_moments(live: DataFrame, metrics: list[str] = METRICS) -> DataFrame:
+    """Partial moments per arrival hour, segment and metric: rows, n, sum,
+    and sum of squared deviations from the partial mean (m2)."""
+    long = _long(live.withColumn("hour", F.date_trunc("hour", "arrived_at")), metrics)
+    return long.groupBy("hour", *SEGMENT, "metric").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("value").alias("n"),
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("s"),
+        F.coalesce(F.var_pop("value") * F.count("value"), F.lit(0.0)).alias("m2"),
+    )
+
+
+def _merged(parts: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Merge partial moments (rows, n, s, m2) per ``keys`` in one
+    aggregation: N = sum n, mean = sum s / N and
+    M2 = sum (m2_i + s_i^2 / n_i) - N mean^2, the parallel-variance merge
+    written with sums (null keys group like any value)."""
+    per_part = F.when(F.col("n") > 0, F.col("m2") + F.col("s") * F.col("s") / F.col("n")).otherwise(F.lit(0.0))
+    out = parts.groupBy(*keys).agg(
+        F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum(per_part).alias("q")
+    )
+    mean = F.when(F.col("n") > 0, F.col("s") / F.col("n"))
+    raw = F.col("q") - F.col("n") * mean * mean
+    # round-off of the sum form must not turn a constant segment into a tiny spread
+    m2 = F.when(raw <= F.abs(F.col("q")) * 1e-12, F.lit(0.0)).otherwise(raw)
+    return out.select(
+        *keys,
+        F.col("rows").alias(f"{prefix}_rows"), F.col("n").alias(f"{prefix}_n"), mean.alias(f"{prefix}_mean"),
+        F.when(F.col("n") > 0, F.sqrt(m2 / F.col("n"))).alias(f"{prefix}_std"),
+    )
+
+
+def cumulative_stats(moments: DataFrame, hours: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Segment and global statistics of everything arrived before the end of
+    each hour in ``hours``, from partial moments (one row per hour,
+    segment and metric, so the hour join stays small)."""
+    upto = moments.join(F.broadcast(hours.select(F.col("hour").alias("batch_hour"))),
+                        F.col("hour") <= F.col("batch_hour"))
+    seg = _merged(upto, ["batch_hour", *SEGMENT, "metric"], "seg")
+    glob = _merged(upto, ["batch_hour", "metric"], "g")
+    return seg, glob
+
+
+def detect_by_arrival_hour(live: DataFrame, metrics: list[str] = METRICS, threshold: float = 2.5) -> DataFrame:
+    """Score each row in its arrival hour against the statistics of all rows
+    arrived before the end of that hour (as a stream of hourly batches
+    would); one row per hit with the batch hour."""
+    moments = hourly_moments(live, metrics)
+    hours = moments.select("hour").distinct()
+    seg, glob = cumulative_stats(moments, hours)
+    long = _long(live.withColumn("batch_hour", F.date_trunc("hour", "arrived_at")), metrics)
+    return score_against(long, seg, glob, ["batch_hour"], threshold).select(
+        "seq", "metric", "batch_hour", *SEGMENT, "value", "z_score", "scope"
+    )
+
+
 def top_anomalies(hits: DataFrame, k: int = 50) -> DataFrame:
     """The k strongest hits by |z| (ties by seq, metric), ranked 1..k."""
     order = [F.abs("z_score").desc(), F.col("seq"), F.col("metric")]

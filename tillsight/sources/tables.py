@@ -86,12 +86,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None):
-    """Read one table as a file stream with its declared schema."""
+def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None,
+                 feed_dir: str | None = None):
+    """Read one table as a file stream with its declared schema.
+
+    By default the stream watches the tables folder ``base`` for files named
+    ``<name>.parquet``. An append-only feed that lands as new Parquet files in
+    a folder of its own is read with ``feed_dir`` instead."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base, name))
+    if feed_dir:
+        return reader.option("pathGlobFilter", "*.parquet").parquet(feed_dir)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def unique_lines(order_lines: DataFrame) -> DataFrame:
