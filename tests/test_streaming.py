@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from tillsight.operators import anomaly
-from tillsight.plans import operations
+from tillsight.plans import operations, streams
 from tillsight.streaming import jobs
 
 BASE = "sf0.001"
@@ -48,17 +48,12 @@ def test_dedup_restart(spark, root, scratch_dir):
     assert got.exceptAll(src.dropDuplicates(["line_id"])).count() == 0
 
 
-WINDOW_SQL = """SELECT time_bucket(INTERVAL 15 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
-  region, product_id, count(*) AS events, coalesce(sum(orders), 0) AS orders, coalesce(sum(revenue), 0.0) AS revenue
-FROM live_ops WHERE ts IS NOT NULL GROUP BY ALL"""
-
-
 def test_window_metrics_restart(spark, root, scratch_dir):
     feed = _feed(spark, root, scratch_dir, "live_ops", "seq")
     paths = jobs.job_paths(spark, "t-window", f"{scratch_dir}/window")
     _run_twice(jobs.window_metrics, spark, root, paths, feed)
     got = jobs.read_window_metrics(spark, paths[0])
-    assert_same(got, duck(f"{root}/{BASE}"), WINDOW_SQL, ["window_start", "region", "product_id"], {"revenue": 1e-6})
+    assert_same(got, duck(f"{root}/{BASE}"), streams.LIVE_WINDOW_METRICS_SQL, ["window_start", "region", "product_id"], {"revenue": 1e-6})
 
 
 def test_cooldown_stream_restart(spark, root, scratch_dir):
@@ -81,7 +76,7 @@ def test_action_state_restart_and_replay(spark, root, scratch_dir):
 def test_arrival_hour_scoring_matches_definition(spark, root, folder):
     base = f"{root}/{folder}"
     got = anomaly.detect_by_arrival_hour(spark.read.parquet(f"{base}/live_ops.parquet"))
-    assert_same(got, duck(base), ARRIVAL_SQL, ["seq", "metric"], {"z_score": 1e-9})
+    assert_same(got, duck(base), streams.STREAMING_ANOMALY_DETECTION_SQL, ["seq", "metric"], {"z_score": 1e-9})
 
 
 def test_anomaly_stream_equals_batch(spark, root, scratch_dir):
@@ -89,26 +84,4 @@ def test_anomaly_stream_equals_batch(spark, root, scratch_dir):
     out, ck = jobs.job_paths(spark, "t-anomaly", f"{scratch_dir}/anomaly")
     jobs.anomaly_stream(spark, f"{root}/{BASE}", out, ck, feed_dir=feed)
     got = jobs.read_stream_hits(spark, out)
-    assert_same(got, duck(f"{root}/{BASE}"), ARRIVAL_SQL, ["seq", "metric"], {"z_score": 1e-9})
-
-
-ARRIVAL_SQL = """WITH lg AS (
-  SELECT seq, arrived_at, region, product_id, 'orders' AS metric, CAST(orders AS DOUBLE) AS value FROM live_ops
-  UNION ALL SELECT seq, arrived_at, region, product_id, 'inventory', CAST(inventory AS DOUBLE) FROM live_ops
-  UNION ALL SELECT seq, arrived_at, region, product_id, 'revenue', revenue FROM live_ops),
-h AS (SELECT DISTINCT date_trunc('hour', arrived_at) AS bh FROM live_ops),
-ss AS (SELECT h.bh, region, product_id, metric, count(*) AS sr, count(value) AS sn, avg(value) AS sm,
-              stddev_pop(value) AS sd
-       FROM h JOIN lg ON lg.arrived_at < h.bh + INTERVAL 1 HOUR GROUP BY ALL),
-gs AS (SELECT h.bh, metric, count(*) AS gr, count(value) AS gn, avg(value) AS gm, stddev_pop(value) AS gd
-       FROM h JOIN lg ON lg.arrived_at < h.bh + INTERVAL 1 HOUR GROUP BY ALL),
-z AS (SELECT lg.*, date_trunc('hour', lg.arrived_at) AS batch_hour,
-             CASE WHEN sr >= 8 AND sn >= 3 AND sd > 0 THEN (value - sm) / sd END AS sz,
-             CASE WHEN gr >= 20 AND gn >= 3 AND gd > 0 THEN (value - gm) / gd END AS gz
-      FROM lg JOIN ss ON ss.bh = date_trunc('hour', lg.arrived_at) AND lg.region IS NOT DISTINCT FROM ss.region
-                     AND lg.product_id IS NOT DISTINCT FROM ss.product_id AND lg.metric = ss.metric
-              JOIN gs ON gs.bh = date_trunc('hour', lg.arrived_at) AND gs.metric = lg.metric)
-SELECT seq, metric, batch_hour, region, product_id, value,
-       CASE WHEN abs(sz) > 2.5 THEN sz ELSE gz END AS z_score,
-       CASE WHEN abs(sz) > 2.5 THEN 'segment' ELSE 'global' END AS scope
-FROM z WHERE coalesce(abs(sz) > 2.5, false) OR coalesce(abs(gz) > 2.5, false)"""
+    assert_same(got, duck(f"{root}/{BASE}"), streams.STREAMING_ANOMALY_DETECTION_SQL, ["seq", "metric"], {"z_score": 1e-9})

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillsight.operators import actions, alerts, anomaly
+from tillsight.operators import actions, alerts, anomaly, forest, passes, quality
 from tillsight.plans.common import UNIQUE_LINES_CTE, order_lines, table
 
 
@@ -86,6 +87,39 @@ def question_rate_limit(spark: SparkSession, base: str) -> DataFrame:
     return alerts.question_rate_limit(table(spark, base, "user_questions"))
 
 
+def isolation_forest_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Per-segment isolation-forest scores of live metrics, z-score fallback."""
+    return forest.isolation_forest_scores(table(spark, base, "live_ops"))
+
+
+def operations_pass(spark: SparkSession, base: str) -> DataFrame:
+    """One operations pass: detect, pick and log actions, alert under cooldown."""
+    return passes.operations_pass(
+        table(spark, base, "live_ops"), table(spark, base, "action_log"), table(spark, base, "alert_attempts")
+    )
+
+
+def degenerate_result_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Flags for valid but uninformative analysis results."""
+    from tillsight.operators import customers, leaders, products, trend
+
+    lines = order_lines(spark, base)
+    catalog = table(spark, base, "product_catalog")
+    n_products = lines.select(F.countDistinct("product_id")).scalar()
+    return quality.degenerate_flags(
+        trend.revenue_trend(lines),
+        leaders.top_products(lines, catalog),
+        leaders.top_customers(lines, table(spark, base, "shoppers")),
+        customers.rfm_segment_counts(customers.rfm(lines)),
+        products.quadrant_counts(products.product_quadrants(lines)),
+        products.market_basket(lines),
+        products.price_elasticity(lines),
+        customers.churn_tier_counts(customers.churn_scores(lines)),
+        customers.cohort_retention(lines),
+        n_products,
+    )
+
+
 _DETECT_CTE = """lg AS (SELECT seq, ts, region, product_id, orders AS o, inventory AS i, revenue AS r, 'orders' AS metric, CAST(orders AS DOUBLE) AS value FROM live_ops
        UNION ALL SELECT seq, ts, region, product_id, orders AS o, inventory AS i, revenue AS r, 'inventory' AS metric, CAST(inventory AS DOUBLE) AS value FROM live_ops
        UNION ALL SELECT seq, ts, region, product_id, orders AS o, inventory AS i, revenue AS r, 'revenue' AS metric, CAST(revenue AS DOUBLE) AS value FROM live_ops),
