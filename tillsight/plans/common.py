@@ -22,6 +22,15 @@ def order_lines(spark: SparkSession, base: str) -> DataFrame:
     return unique_lines(read_table(spark, base, "order_lines"))
 
 
+def shared_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines, one row per line_id, written once to the checkpoint folder
+    for queries that feed many analyses from them: each analysis then reads
+    the de-duplicated lines instead of repeating the scan and the shuffle."""
+    from tillsight.functions.persist import materialize
+
+    return materialize(order_lines(spark, base))[0]
+
+
 def raw_order_lines(spark: SparkSession, base: str) -> DataFrame:
     """Order lines as delivered, copies included."""
     return read_table(spark, base, "order_lines")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import customers, leaders
-from tillsight.plans.common import UNIQUE_LINES_CTE, order_lines, table
+from tillsight.plans.common import UNIQUE_LINES_CTE, order_lines, shared_order_lines, table
 
 
 def rfm_segments(spark: SparkSession, base: str) -> DataFrame:
@@ -40,7 +40,7 @@ def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, base: str) -> DataFrame:
     """Profile row per shopper with value, segment and churn tier."""
-    lines = order_lines(spark, base)
+    lines = shared_order_lines(spark, base)
     return customers.customer_profile(
         lines, table(spark, base, "shoppers"), customers.rfm(lines), customers.churn_scores(lines)
     )

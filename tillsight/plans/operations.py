@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import actions, alerts, anomaly, forest, passes, quality
-from tillsight.plans.common import UNIQUE_LINES_CTE, order_lines, table
+from tillsight.plans.common import UNIQUE_LINES_CTE, order_lines, shared_order_lines, table
 
 
 def detect_anomalies(spark: SparkSession, base: str) -> DataFrame:
@@ -103,7 +103,7 @@ def degenerate_result_flags(spark: SparkSession, base: str) -> DataFrame:
     """Flags for valid but uninformative analysis results."""
     from tillsight.operators import customers, leaders, products, trend
 
-    lines = order_lines(spark, base)
+    lines = shared_order_lines(spark, base)
     catalog = table(spark, base, "product_catalog")
     n_products = lines.select(F.countDistinct("product_id")).scalar()
     return quality.degenerate_flags(

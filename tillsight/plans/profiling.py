@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import eda, profile, trend
-from tillsight.plans.common import UNIQUE_LINES_CTE, order_lines, raw_order_lines
+from tillsight.plans.common import UNIQUE_LINES_CTE, order_lines, raw_order_lines, shared_order_lines
 
 
 def numeric_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -64,7 +64,7 @@ def signal_density_tips(spark: SparkSession, base: str) -> DataFrame:
 
 def eda_report(spark: SparkSession, base: str) -> DataFrame:
     """Full exploratory report with headline sentences."""
-    lines = order_lines(spark, base)
+    lines = shared_order_lines(spark, base)
     return eda.eda_report(
         lines,
         profile.numeric_profile(lines),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import actions, customers, products, recommend, trend
-from tillsight.plans.common import order_lines, table
+from tillsight.plans.common import order_lines, shared_order_lines, table
 
 
 def recs_from_rfm(spark: SparkSession, base: str) -> DataFrame:
@@ -46,7 +46,7 @@ def recs_from_seasonality(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _all_recs(spark: SparkSession, base: str) -> DataFrame:
-    lines = order_lines(spark, base)
+    lines = shared_order_lines(spark, base)
     catalog = table(spark, base, "product_catalog")
     parts = [
         recommend.from_rfm(customers.rfm_segment_counts(customers.rfm(lines))),

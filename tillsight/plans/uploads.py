@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.functions.persist import materialize
 from tillsight.operators import ingest
 from tillsight.plans.common import table
 from tillsight.session import checkpoint_dir
@@ -15,8 +16,9 @@ def ingest_uploads(spark: SparkSession, base: str, typed_path: str | None = None
     """Parse every upload, write its typed cells (partitioned by upload) and
     return the inferred logical type and fill of every column."""
     lines = table(spark, base, "upload_lines")
-    headers = ingest.upload_headers(lines)
+    headers, _ = materialize(ingest.upload_headers(lines))
     cells, counts = ingest.upload_cells(lines, headers)
+    cells, _ = materialize(cells)
     types = ingest.infer_types(cells, headers, counts)
     target = typed_path or f"{checkpoint_dir(spark)}/typed_uploads/{uuid.uuid4().hex}"
     ingest.typed_cells(cells, types).write.mode("overwrite").partitionBy("upload_id").parquet(target)
