@@ -85,3 +85,11 @@ def test_anomaly_stream_equals_batch(spark, root, scratch_dir):
     jobs.anomaly_stream(spark, f"{root}/{BASE}", out, ck, feed_dir=feed)
     got = jobs.read_stream_hits(spark, out)
     assert_same(got, duck(f"{root}/{BASE}"), streams.STREAMING_ANOMALY_DETECTION_SQL, ["seq", "metric"], {"z_score": 1e-9})
+
+
+def test_rate_limit_stream_restart(spark, root, scratch_dir):
+    feed = _feed(spark, root, scratch_dir, "user_questions", "asked_at")
+    paths = jobs.job_paths(spark, "t-rate", f"{scratch_dir}/rate")
+    _run_twice(jobs.question_rate_limit_stream, spark, root, paths, feed)
+    got = spark.read.parquet(paths[0])
+    assert_same(got, duck(f"{root}/{BASE}"), operations.QUESTION_RATE_LIMIT_SQL, ["question_id"])

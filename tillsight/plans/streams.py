@@ -82,3 +82,10 @@ FROM z WHERE coalesce(abs(sz) > 2.5, false) OR coalesce(abs(gz) > 2.5, false)"""
 LIVE_OPS_STREAM_LANDING_SQL = "SELECT *, CAST(ts AS DATE) AS event_date FROM live_ops"
 
 ORDER_LINES_STREAM_DEDUP_SQL = f"WITH {UNIQUE_LINES_CTE} SELECT * FROM l"
+
+
+def question_rate_limit_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The per-user sliding-minute rate limit decided by a stateful stream."""
+    out, ck = jobs.job_paths(spark, "question_rate_limit")
+    jobs.question_rate_limit_stream(spark, base, out, ck)
+    return spark.read.parquet(out)

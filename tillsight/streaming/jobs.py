@@ -249,3 +249,54 @@ def read_stream_hits(spark: SparkSession, out: str) -> DataFrame:
         return spark.createDataFrame(
             [], "seq long, metric string, batch_hour timestamp, region string, product_id string, "
                 "value double, z_score double, scope string")
+
+
+# -- question rate limit ------------------------------------------------------
+
+def _rate_limit_state_fn(limit: int, window_us: int):
+    def decide(key, batches: Iterator[pd.DataFrame], state: GroupState):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["_us", "question_id"])
+        admitted = list(state.get[0]) if state.exists else []
+        ok, retry = [], []
+        for t in rows["_us"].tolist():
+            admitted = [a for a in admitted if a > t - window_us]
+            if len(admitted) < limit:
+                admitted.append(t)
+                ok.append(True)
+                retry.append(None)
+            else:
+                ok.append(False)
+                retry.append(max(1, (admitted[0] + window_us - t) // 1_000_000 + 1))
+        state.update((admitted,))
+        expiry_ms = (max(admitted) + window_us) // 1000 if admitted else 0
+        if expiry_ms > state.getCurrentWatermarkMs():
+            state.setTimeoutTimestamp(expiry_ms)
+        yield pd.DataFrame({"question_id": rows["question_id"], "username": rows["username"], "_us": rows["_us"],
+                            "admitted": ok, "retry_in_s": pd.array(retry, dtype="Int64")})
+
+    return decide
+
+
+def question_rate_limit_stream(spark: SparkSession, base: str, out: str, checkpoint: str, limit: int = 5,
+                               window_s: int = 60, lateness: str = "10 minutes", max_files: int | None = None,
+                               once: bool = False, feed_dir: str | None = None) -> None:
+    """The sliding-window rate limit as a stateful stream: per user the state
+    is the admitted times still inside the window (at most ``limit``), dropped
+    once the watermark passes the newest of them plus the window."""
+    window_us = window_s * 1_000_000
+    stream = stream_table(spark, base, "user_questions", max_files, feed_dir).withWatermark("asked_at", lateness)
+    decided = stream.select("question_id", "username", "asked_at", F.unix_micros("asked_at").alias("_us")).groupBy(
+        "username"
+    ).applyInPandasWithState(
+        _rate_limit_state_fn(limit, window_us),
+        outputStructType="question_id long, username string, _us long, admitted boolean, retry_in_s long",
+        stateStructType="admitted array<long>",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    ).select("question_id", "username", F.timestamp_micros("_us").alias("asked_at"), "admitted", "retry_in_s")
+    writer = (decided.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+              .outputMode("append").option("path", out))
+    run_available(writer, once)
