@@ -45,3 +45,9 @@ def test_eda_report_has_every_section(spark, root):
     sections = {r["section"] for r in rows}
     assert {"headline", "numeric", "categorical", "dates", "correlation", "seasonality"} <= sections
     assert any(r["text"].startswith("Dataset has") for r in rows if r["section"] == "headline")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_correlation_matrix(spark, root, folder):
+    base = f"{root}/{folder}"
+    assert_same(q.correlation_matrix(spark, base), duck(base), q.CORRELATION_MATRIX_SQL, ["row", "col"], {"pearson": 1e-9})

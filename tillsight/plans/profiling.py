@@ -199,3 +199,24 @@ t AS (SELECT 'few_customers' AS tip, few_customers AS value, 50.0 AS threshold F
       UNION ALL SELECT 'few_products', few_products, 8.0 FROM f
       UNION ALL SELECT 'low_repeat', low_repeat, 0.2 FROM f)
 SELECT tip, value, CAST(threshold AS DOUBLE) AS threshold FROM t WHERE value < threshold"""
+
+
+def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Full correlation matrix of the numeric order-line columns, long form."""
+    from tillsight.operators import charts
+
+    return charts.correlation_matrix(order_lines(spark, base), profile.NUMERIC_COLUMNS)
+
+
+CORRELATION_MATRIX_SQL = f"""WITH {UNIQUE_LINES_CTE},
+cols AS (SELECT unnest(['quantity', 'unit_price', 'discount', 'amount']) AS c),
+lg AS (SELECT line_id, 'quantity' AS c, CAST(quantity AS DOUBLE) AS v FROM l
+       UNION ALL SELECT line_id, 'unit_price', unit_price FROM l
+       UNION ALL SELECT line_id, 'discount', discount FROM l
+       UNION ALL SELECT line_id, 'amount', amount FROM l),
+pr AS (SELECT x.c AS "row", y.c AS col,
+              CASE WHEN x.c = y.c THEN 1.0
+                   WHEN stddev_pop(x.v) > 0 AND stddev_pop(y.v) > 0 THEN covar_pop(x.v, y.v) / (stddev_pop(x.v) * stddev_pop(y.v)) END AS pearson,
+              count(*) AS pairs
+       FROM lg x JOIN lg y ON x.line_id = y.line_id AND x.v IS NOT NULL AND y.v IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM pr"""

@@ -73,3 +73,10 @@ def action_calendar(spark: SparkSession, base: str) -> DataFrame:
     """Eight-week action calendar starting the Monday after the latest order."""
     latest = order_lines(spark, base).select(F.max("order_date")).scalar()
     return recommend.calendar(ranked_recommendations(spark, base), latest, weeks=8)
+
+
+def calendar_gantt(spark: SparkSession, base: str) -> DataFrame:
+    """The action calendar as Monday-to-Sunday bars."""
+    from tillsight.operators import charts
+
+    return charts.calendar_gantt(action_calendar(spark, base))

@@ -45,6 +45,13 @@ def run_available(writer, once: bool = False) -> None:
         raise query.exception()
 
 
+def start_scheduled(writer, every: str = "30 seconds"):
+    """Start a prepared ``DataStreamWriter`` on a processing-time schedule
+    (the streaming form of a periodic operations loop); returns the running
+    query for the caller to monitor or stop."""
+    return writer.trigger(processingTime=every).start()
+
+
 # -- landing ------------------------------------------------------------------
 
 def land_live_ops(spark: SparkSession, base: str, out: str, checkpoint: str,
