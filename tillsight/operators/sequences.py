@@ -71,10 +71,11 @@ def scan_runs(
     times of consecutive rows of one run (possibly in several pieces) and the
     state left by the previous piece of the same run (None at a run start)."""
     runs = split_runs(df, key, ts_us, tie, gap_us)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = runs.repartition(n, key, "_run_us", "_run_tie").sortWithinPartitions(
-        key, "_run_us", "_run_tie", ts_us, tie
+    # partition by run; without an explicit count adaptive execution sizes the partitions
+    spread = runs.repartition(partitions, key, "_run_us", "_run_tie") if partitions else runs.repartition(
+        key, "_run_us", "_run_tie"
     )
+    ordered = spread.sortWithinPartitions(key, "_run_us", "_run_tie", ts_us, tie)
     keep = df.columns
 
     def run_scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
