@@ -3,9 +3,9 @@ strongest, shortlist and pick an action for each (Thompson sampling on the
 segment owner's outcome history), log the picks as pending actions and raise
 alert claims that go through the cooldown together with the alert history.
 
-The pass is one lazy plan over the whole feed; the users of the reference's
-per-user loop become a column (the owner of each segment), so all users are
-handled by the same job.
+The pass is one lazy plan over the whole feed; instead of looping over users,
+the user is a column (the owner of each segment), so all users are handled
+by the same job.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.sources.tables import read_table, unique_lines
 
-# DuckDB building block of the reference SQL: order lines with one row per
+# DuckDB building block of the SQL statements of the results: order lines with one row per
 # line_id (copies of a line are identical, so any copy will do).
 UNIQUE_LINES_CTE = (
     "l AS (SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY line_id) = 1)"
