@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.documents import read_corpus
+from tillsight.llm.repeated_bytes import remove_repeated_bytes
 from tillsight.llm.substring_dedup import remove_repeated_passages
 
 
@@ -13,3 +14,9 @@ def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
     """Documents without the 50-word passages that earlier documents have, as a digest of what is left."""
     kept = remove_repeated_passages(read_corpus(spark, base, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, base: str) -> DataFrame:
+    """Documents without any 400-byte string that occurs twice, as a digest of what is left."""
+    kept = remove_repeated_bytes(read_corpus(spark, base, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

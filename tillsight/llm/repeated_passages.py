@@ -41,6 +41,19 @@ def window_runs(codes: RollingHash, first: np.ndarray, width: int, gram: int) ->
     return Runs(least[new], inside[new], np.diff(np.append(new, len(inside))))
 
 
+def anchor_places(codes: RollingHash, first: np.ndarray, width: int, gram: int) -> np.ndarray:
+    """The anchor at every place where one lies, so that an anchor which occurs
+    twice in one run of windows (a text that repeats itself) appears twice."""
+    grams, span = codes.windows(gram), width - gram + 1
+    least = sliding_minimum(grams, span)
+    least = np.where(within_rows(first, width)[: len(least)], least, np.uint64(0))
+    if len(least) == 0:
+        return least
+    edge = np.full(span - 1, ~np.uint64(0))
+    largest = ~sliding_minimum(np.concatenate([edge, ~least, edge]), span)
+    return grams[grams == largest]
+
+
 def repeated_runs(runs: Runs, found: RepeatFilter, codes: RollingHash, width: int) -> Runs:
     """The runs whose anchor may occur more than once.
 
