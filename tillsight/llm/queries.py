@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.llm.decontamination import benchmark_overlap
 from tillsight.llm.documents import read_corpus
+from tillsight.llm.quality import fit_quality, score_quality
 from tillsight.llm.repeated_bytes import remove_repeated_bytes
 from tillsight.llm.substring_dedup import remove_repeated_passages
 
@@ -20,3 +22,26 @@ def repeated_bytes_removed(spark: SparkSession, base: str) -> DataFrame:
     """Documents without any 400-byte string that occurs twice, as a digest of what is left."""
     kept = remove_repeated_bytes(read_corpus(spark, base, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents hold benchmark texts, how many of their words and which items."""
+    found = benchmark_overlap(read_corpus(spark, base, "documents"), read_corpus(spark, base, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "n_near",
+    )
+
+
+def _held_out() -> Column:
+    """Documents whose labels are kept for judging the classifier."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """A quality score for every document, learned from three quarters of the labels."""
+    docs = read_corpus(spark, base, "documents")
+    model = fit_quality(docs, read_corpus(spark, base, "labels").where(~_held_out()))
+    return score_quality(docs, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
