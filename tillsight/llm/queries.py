@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.decontamination import benchmark_overlap
 from tillsight.llm.documents import read_corpus
+from tillsight.llm.personal_data import find_personal_data
 from tillsight.llm.quality import fit_quality, score_quality
 from tillsight.llm.repeated_bytes import remove_repeated_bytes
+from tillsight.llm.secrets import find_secrets
 from tillsight.llm.substring_dedup import remove_repeated_passages
+from tillsight.llm.text_spans import span_list
 
 
 def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
@@ -45,3 +48,23 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     return score_quality(docs, model).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def _span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts per kind, and the spans of all and (as a digest) of the given kinds."""
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *(count(kind) for kind in kinds),
+        F.sha2(span_list(F.filter("found", lambda s: s["kind"].isin(*kinds))), 256).alias("base_sha256"),
+        span_list(F.col("found")).alias("spans"),
+    )
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers and bank accounts in every document."""
+    return _span_digest(find_personal_data(read_corpus(spark, base, "documents")), ("email", "ip", "card", "phone"))
+
+
+def leaked_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Passwords, keys and tokens in every document."""
+    return _span_digest(find_secrets(read_corpus(spark, base, "documents")), ("assign", "access", "hex"))
