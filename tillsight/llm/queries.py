@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.decontamination import benchmark_overlap
 from tillsight.llm.documents import read_corpus
+from tillsight.llm.nearest import nearest_vectors
+from tillsight.llm.packing import pack_documents
 from tillsight.llm.personal_data import find_personal_data
 from tillsight.llm.quality import fit_quality, score_quality
 from tillsight.llm.repeated_bytes import remove_repeated_bytes
@@ -68,3 +72,20 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Passwords, keys and tokens in every document."""
     return _span_digest(find_secrets(read_corpus(spark, base, "documents")), ("assign", "access", "hex"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all others."""
+    vectors = read_corpus(spark, base, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), count=20)
+
+
+def training_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """All documents as token sequences of 4096, similar ones side by side.
+
+    The tokenizer is read from the folder in the environment variable TOKENIZER_DIR."""
+    return pack_documents(read_corpus(spark, base, "documents"), default_tokenizer())
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
