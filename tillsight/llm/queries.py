@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.decontamination import benchmark_overlap
 from tillsight.llm.documents import read_corpus
+from tillsight.llm.html_text import extract_text
 from tillsight.llm.nearest import nearest_vectors
 from tillsight.llm.packing import pack_documents
 from tillsight.llm.personal_data import find_personal_data
@@ -89,3 +90,8 @@ def training_sequences(spark: SparkSession, base: str) -> DataFrame:
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The visible text of every web page."""
+    return extract_text(read_corpus(spark, base, "pages"))
