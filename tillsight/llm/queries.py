@@ -16,6 +16,7 @@ from tillsight.llm.personal_data import find_personal_data
 from tillsight.llm.quality import fit_quality, score_quality
 from tillsight.llm.repeated_bytes import remove_repeated_bytes
 from tillsight.llm.secrets import find_secrets
+from tillsight.llm.similarity_join import similar_documents
 from tillsight.llm.substring_dedup import remove_repeated_passages
 from tillsight.llm.text_spans import span_list
 
@@ -41,7 +42,7 @@ def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _held_out() -> Column:
+def held_out() -> Column:
     """Documents whose labels are kept for judging the classifier."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
@@ -49,9 +50,9 @@ def _held_out() -> Column:
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """A quality score for every document, learned from three quarters of the labels."""
     docs = read_corpus(spark, base, "documents")
-    model = fit_quality(docs, read_corpus(spark, base, "labels").where(~_held_out()))
+    model = fit_quality(docs, read_corpus(spark, base, "labels").where(~held_out()))
     return score_quality(docs, model).select(
-        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
 
 
@@ -95,3 +96,8 @@ def default_tokenizer() -> str:
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The visible text of every web page."""
     return extract_text(read_corpus(spark, base, "pages"))
+
+
+def similar_document_classes(spark: SparkSession, base: str) -> DataFrame:
+    """For every document its class of near copies: Jaccard similarity of 0.8 between sets of five words."""
+    return similar_documents(read_corpus(spark, base, "documents"))
