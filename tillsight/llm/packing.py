@@ -146,7 +146,7 @@ def _fill(texts: list[np.ndarray], shard: _Shard, window: int) -> Iterator[list[
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, window: int = 4096, end_id: int = 2, shard_tokens: int = 4_000_000
+    docs: DataFrame, tokenizer_file: str, window: int = 4096, end_id: int = 2, shard_tokens: int = 2_000_000
 ) -> DataFrame:
     """Cut and arrange all documents into sequences of ``window`` tokens.
 

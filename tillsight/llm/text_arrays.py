@@ -92,19 +92,27 @@ class TextBlock:
     def byte_codes(self, which: int = 0) -> np.ndarray:
         return _BYTE_CODES[which][self.data]
 
-    def words(self, alphabet: np.ndarray) -> "Words":
-        return Words(self, alphabet)
+    def words(self, alphabet: np.ndarray, breaks: np.ndarray | None = None) -> "Words":
+        return Words(self, alphabet, breaks)
 
 
 class Words:
     """The words of a block: byte spans, and ``first[i]``, the number of words
-    before row i (so row i has the words first[i] to first[i + 1])."""
+    before row i (so row i has the words first[i] to first[i + 1]).
 
-    def __init__(self, block: TextBlock, alphabet: np.ndarray):
+    With ``breaks``, a class per byte value, a word also ends between a byte of
+    class 1 and one of class 2."""
+
+    def __init__(self, block: TextBlock, alphabet: np.ndarray, breaks: np.ndarray | None = None):
         inside = alphabet[block.data]
         begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         ends[:-1] &= ~inside[1:]
+        if breaks is not None:
+            kinds = breaks[block.data]
+            turns = kinds[1:] + kinds[:-1] == 3
+            begins[1:] |= turns
+            ends[:-1] |= turns
         cuts = block.offsets[(block.offsets > 0) & (block.offsets < len(inside))]
         begins[cuts] = inside[cuts]
         ends[cuts - 1] = inside[cuts - 1]
