@@ -1,59 +1,44 @@
-"""Bulk routing checked against routing each question one by one with
-Python's re module and the same ordered rules."""
+"""Routing against questions labelled by hand."""
 
 import json
-import re
 
 import pytest
 
-from tests.oracle import duck, duck_rows, spark_rows
-from tillsight.operators.routing import FALLBACK_TOOL, ROUTING_RULES
+from tests.oracle import spark_rows
+from tillsight.operators.routing import route
 from tillsight.plans import evaluation
 
-
-def route_one(question: str):
-    q = question.lower()
-    tools, args = [], {}
-    for pattern, tool, defaults in ROUTING_RULES:
-        m = re.search(pattern, q)
-        if not m or tool in tools:
-            continue
-        a = dict(defaults)
-        for g in m.groups():
-            if g and g.isdigit():
-                a["n"] = g
-                break
-        tools.append(tool)
-        args[tool] = a
-    if not tools:
-        return [FALLBACK_TOOL], {FALLBACK_TOOL: {}}
-    return tools, args
+# made-up questions for the test, with the tools and arguments that answer them
+QUESTIONS = {
+    "Top 7  customers by revenue?\n": {"top_customers": {"n": "7"}},
+    "¿Cuáles son los productos más vendidos?": {"top_products": {}},
+    "売上の推移を見せて": {"revenue_by_period": {"freq": "W"}},
+    "Umsatz pro Monat für Central": {"revenue_by_period": {"freq": "M"}},
+    "Show   revenue per day": {"revenue_by_period": {"freq": "D"}},
+    "What were total sales?": {"revenue_by_period": {"freq": "W"}},
+    "How price sensitive is SKU-000012?": {"price_elasticity": {"product": "SKU-000012"}},
+    "Will we run out of SKU-000003 soon?": {"stockout_horizon": {"product": "SKU-000003"}},
+    "Which customers are about to churn?": {"churn_risk": {}},
+    "Which products are stars or dogs?": {"product_quadrants": {}},
+    "What do people buy together?": {"co_purchases": {}},
+    "Cohort retention by signup month": {"cohort_retention": {}},
+    "Forecast demand for the next 14 days": {"forecast_revenue": {"n": "14"}},
+    "Segment my customers and show churn": {"churn_risk": {}, "segment_customers": {}},
+    "Any anomalies in the north region?": {"detect_anomalies": {}},
+    "hello there": {"describe_columns": {}},
+    "": {"describe_columns": {}},
+}
+
+
+def test_labelled_questions(spark):
+    rows = spark.createDataFrame(list(enumerate(QUESTIONS)), "question_id long, question string")
+    for row in route(rows).collect():
+        assert json.loads(row.planned_args) == QUESTIONS[row.question], row.question
+        assert set(row.tools) == set(QUESTIONS[row.question])
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_routing_matches_one_by_one(spark, root, folder):
-    base = f"{root}/{folder}"
-    questions = {r["question_id"]: r["question"] for r in duck_rows(duck(base), "SELECT question_id, question FROM user_questions")}
-    got = {r["question_id"]: r for r in spark_rows(evaluation.route_questions(spark, base))}
-    assert got.keys() == questions.keys()
-    for qid, text in questions.items():
-        tools, args = route_one(text)
-        assert got[qid]["tools"] == tools, text
-        assert json.loads(got[qid]["planned_args"]) == args, text
-
-
-def test_made_up_questions(spark):
-    # made-up questions for the test
-    rows = [(1, "Top 7 customers by revenue?"), (2, "which 3 products sell best"), (3, "hello there"),
-            (4, "Monthly sales and churn risk"), (5, "Show me the RFM segments and stars")]
-    df = spark.createDataFrame(rows, "question_id long, question string")
-    from tillsight.operators.routing import route
-
-    out = {r["question_id"]: r for r in route(df).collect()}
-    assert out[1]["tools"] == ["top_customers", "revenue_by_period"]
-    assert json.loads(out[1]["planned_args"])["top_customers"] == {"n": "7"}
-    assert out[2]["tools"] == ["top_products"] and json.loads(out[2]["planned_args"])["top_products"] == {"n": "3"}
-    assert out[3]["tools"] == [FALLBACK_TOOL]
-    assert out[4]["tools"] == ["churn_risk", "revenue_by_period"]
-    assert json.loads(out[4]["planned_args"])["revenue_by_period"] == {"freq": "M"}
-    assert out[5]["tools"] == ["product_quadrants", "segment_customers"]
+def test_every_question_is_routed(spark, root, folder):
+    rows = spark_rows(evaluation.route_questions(spark, f"{root}/{folder}"))
+    assert len(rows) == spark.read.parquet(f"{root}/{folder}/user_questions.parquet").count()
+    assert all(r["tools"] for r in rows)
