@@ -44,7 +44,7 @@ def test_eda_report_has_every_section(spark, root):
     rows = q.eda_report(spark, f"{root}/sf0.001").collect()
     sections = {r["section"] for r in rows}
     assert {"headline", "numeric", "categorical", "dates", "correlation", "seasonality"} <= sections
-    assert any(r["text"].startswith("Dataset has") for r in rows if r["section"] == "headline")
+    assert any(r["text"].startswith("This sales table holds") for r in rows if r["section"] == "headline")
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

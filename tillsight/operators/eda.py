@@ -70,8 +70,8 @@ def eda_report(
     ).where(F.col("count") > 0).withColumn("share", F.col("count") / F.lit(max(n_rows, 1)))
     out = _rows(
         out_long, "outliers", F.col("column"),
-        F.format_string("'%s' has %,d outliers (%.1f%% of rows) by %s.", F.col("column"), F.col("count"),
-                        F.col("share") * 100, F.col("method")),
+        F.format_string("%s: %,d values far from the rest by the %s rule, %.1f in 100 rows.", F.col("column"), F.col("count"),
+                        F.col("method"), F.col("share") * 100),
         ["column", "method"],
     )
     sea = season.select(
@@ -85,25 +85,21 @@ def eda_report(
             F.when(~F.col("weekly_flag") & ~F.col("monthly_flag"), F.lit("No marked weekly or yearly pattern.")),
         ).alias("text"),
     )
-    first_date = dates.orderBy("column").limit(1).select(
-        F.format_string("Time range: %s to %s (%.1f days).", F.col("min_ts").cast("string"),
-                        F.col("max_ts").cast("string"), F.col("span_days")).alias("text"), F.lit(2).alias("o"))
-    top_corr = correlations.orderBy(F.abs("pearson").desc()).limit(1).select(
-        F.format_string("Strongest correlation: %s vs %s (r = %+.2f).", "col_a", "col_b", "pearson").alias("text"),
-        F.lit(5).alias("o"))
-    big_out = out_long.where(F.col("share") > 0.02).orderBy("column", "method").limit(1).select(
-        F.format_string("'%s' has %,d outliers (%.1f%% of rows) by %s.", F.col("column"), F.col("count"),
-                        F.col("share") * 100, F.col("method")).alias("text"), F.lit(6).alias("o"))
-    season_note = season.where(F.col("weekly_flag") | F.col("monthly_flag")).select(
-        F.when(F.col("weekly_flag"), F.format_string("Sales peak on %ss.", "peak_weekday"))
-        .otherwise(F.format_string("Sales peak in %s.", "peak_month")).alias("text"), F.lit(4).alias("o"))
-    spark = lines.sparkSession
-    fixed = spark.createDataFrame(
-        [(f"Dataset has {n_rows:,} rows x {n_cols} columns.", 1), (f"Looks like a {kind} dataset.", 3)],
-        "text string, o int",
-    )
-    headline = (
-        fixed.unionByName(first_date).unionByName(season_note).unionByName(top_corr).unionByName(big_out)
-    )
+    covered = dates.orderBy(F.col("span_days").desc_nulls_last(), "column").limit(1).select(
+        F.format_string("Its longest period, by %s, is %.0f days up to %s.", F.col("column"), F.col("span_days"),
+                        F.to_date("max_ts").cast("string")).alias("text"), F.lit(2).alias("o"))
+    busiest = season.where(F.col("weekly_flag") | F.col("monthly_flag")).select(
+        F.concat(F.lit("Order lines are largest "), F.concat_ws(
+            " and ", F.when(F.col("weekly_flag"), F.concat(F.lit("on "), "peak_weekday")),
+            F.when(F.col("monthly_flag"), F.concat(F.lit("in "), "peak_month"))), F.lit(".")).alias("text"), F.lit(3).alias("o"))
+    related = correlations.orderBy(F.abs("pearson").desc(), "col_a", "col_b").limit(1).select(
+        F.format_string("%s tells most about %s (they correlate at %.2f).", "col_a", "col_b", "pearson").alias("text"),
+        F.lit(4).alias("o"))
+    extreme = out_long.where(F.col("share") > 0.02).groupBy().agg(F.array_sort(F.collect_set("column")).alias("columns")).where(
+        F.size("columns") > 0).select(
+        F.concat(F.lit("Check extreme values in: "), F.array_join("columns", ", "), F.lit(".")).alias("text"), F.lit(5).alias("o"))
+    size = lines.sparkSession.createDataFrame(
+        [(f"This {kind} table holds {n_rows:,} rows with {n_cols} fields each.", 1)], "text string, o int")
+    headline = size.unionByName(covered).unionByName(busiest).unionByName(related).unionByName(extreme)
     head = _rows(headline, "headline", F.lit(None), F.col("text"), ["o"])
     return head.unionByName(num).unionByName(cat).unionByName(dat).unionByName(cor).unionByName(out).unionByName(sea)
