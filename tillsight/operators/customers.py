@@ -49,10 +49,7 @@ def rfm(lines: DataFrame) -> DataFrame:
         "frequency",
         "monetary",
     )
-    n = base.count()
-    if n > 1_000_000:
-        # several ranking passes follow; read the customer table from a checkpoint
-        base, n = materialize(base)
+    base, n = materialize(base)  # several ranking passes follow
     ranked = base
     for measure in ("recency_days", "frequency", "monetary"):
         ranked = global_row_number(ranked, [measure, "customer"], out_col=f"_{measure}_rank", n_rows=n)

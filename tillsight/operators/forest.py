@@ -2,10 +2,9 @@
 to z-like scores, with a z-score fallback for small segments.
 
 Training: each (segment, metric) with at least ``min_forest`` values trains a
-univariate isolation forest (``trees`` trees, ``subsample`` points each) on a
-bounded random sample of its values (at most ``sample_cap`` per group, chosen
-map-side with a window group limit). Trees are grown with NumPy inside
-``applyInPandas`` over that bounded sample only.
+univariate isolation forest of ``trees`` trees. Every tree draws about
+``subsample`` points of its own from the whole segment, by hash and before the
+shuffle, so a task holds trees x subsample points however large a segment is.
 
 Scoring: a univariate forest's expected path length is a step function of the
 value, so each trained forest is tabulated on ``grid`` equally spaced points
@@ -25,7 +24,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EULER_GAMMA = 0.5772156649015329
@@ -59,7 +58,7 @@ def _path_lengths(data: np.ndarray, grid: np.ndarray, rng: np.random.Generator,
     return out
 
 
-def _train(trees: int, subsample: int, grid_size: int, seed: int):
+def _train(grid_size: int, seed: int):
     def train(pdf: pd.DataFrame) -> pd.DataFrame:
         values = pdf["value"].to_numpy(dtype=float)
         key = pdf.iloc[0]
@@ -67,13 +66,13 @@ def _train(trees: int, subsample: int, grid_size: int, seed: int):
         grid = np.linspace(lo, hi, grid_size) if hi > lo else np.full(grid_size, lo)
         group_seed = (seed * 1_000_003 + int(key["_gseed"])) & 0x7FFFFFFF
         rng = np.random.default_rng(group_seed)
-        psi = min(subsample, len(values))
-        limit = math.ceil(math.log2(max(psi, 2)))
-        total = np.zeros(grid_size)
-        for _ in range(trees):
-            sample = rng.choice(values, size=psi, replace=False)
-            total += _path_lengths(sample, grid, rng, limit)
-        score = np.power(2.0, -(total / trees) / _c(psi))
+        total, grown = np.zeros(grid_size), 0
+        for _, sample in pdf.groupby("tree")["value"]:
+            if len(sample) > 1:
+                limit = math.ceil(math.log2(len(sample)))
+                total += _path_lengths(sample.to_numpy(dtype=float), grid, rng, limit) / _c(len(sample))
+                grown += 1
+        score = np.power(2.0, -total / max(grown, 1))
         return pd.DataFrame({
             "region": key["region"], "product_id": key["product_id"], "metric": key["metric"],
             "idx": np.arange(grid_size, dtype=np.int32), "raw_score": score, "lo": lo, "hi": hi,
@@ -88,7 +87,6 @@ def isolation_forest_scores(
     threshold: float = 2.5,
     trees: int = 100,
     subsample: int = 256,
-    sample_cap: int = 2048,
     grid: int = 1024,
     min_forest: int = 30,
     min_values: int = 8,
@@ -102,18 +100,18 @@ def isolation_forest_scores(
     counts = long.groupBy(*seg, "metric").agg(
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("std")
     )
-    big = counts.where(F.col("n") >= min_forest).select(*seg, "metric")
+    big = counts.where(F.col("n") >= min_forest).select(*seg, "metric", "n")
 
-    draw = F.xxhash64(F.lit(seed), F.col("seq"), F.col("metric"))
-    by_group = Window.partitionBy(*seg, "metric").orderBy(draw, "seq")
+    # every tree draws about ``subsample`` points from the whole segment, each by its own hash
+    drawn = lambda tree: F.pmod(F.xxhash64(F.lit(seed), F.col("seq"), F.col("metric"), tree), F.lit(1 << 30)) < subsample / F.col("_n") * (1 << 30)
     sample = (
-        long.join(F.broadcast(big), [long[c].eqNullSafe(big[c]) for c in seg] + [long["metric"] == big["metric"]], "left_semi")
-        .withColumn("_k", F.row_number().over(by_group))
-        .where(F.col("_k") <= sample_cap)
+        long.join(big, [long[c].eqNullSafe(big[c]) for c in seg] + [long["metric"] == big["metric"]])
+        .select(long["*"], big["n"].alias("_n"))
+        .withColumn("tree", F.explode(F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), drawn)))
         .withColumn("_gseed", F.abs(F.xxhash64(*seg, "metric")) % 1_000_000_007)
     )
     table = sample.groupBy(*seg, "metric").applyInPandas(
-        _train(trees, subsample, grid, seed),
+        _train(grid, seed),
         "region string, product_id string, metric string, idx int, raw_score double, lo double, hi double",
     )
     ranges = table.groupBy(*seg, "metric").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))

@@ -20,10 +20,11 @@ def _top_by_revenue(lines: DataFrame, key: str, out_key: str, n: int) -> DataFra
 
 
 def _with_name(top: DataFrame, out_key: str, names: DataFrame, names_key: str, name_col: str) -> DataFrame:
-    lookup = names.select(F.col(names_key).alias(out_key), F.col(name_col).alias("_name"))
+    # only the names of the winners take part in the join
+    wanted = F.broadcast(top.select(out_key))
+    lookup = names.select(F.col(names_key).alias(out_key), F.col(name_col).alias("_name")).join(wanted, out_key, "left_semi")
     return (
-        F.broadcast(top)
-        .join(lookup, out_key, "left")
+        top.join(lookup, out_key, "left")
         .select("rank", out_key, F.coalesce("_name", F.col(out_key)).alias("name"), "revenue")
         .orderBy("rank")
     )

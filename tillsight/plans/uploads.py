@@ -22,6 +22,8 @@ def ingest_uploads(spark: SparkSession, base: str, typed_path: str | None = None
     types = ingest.infer_types(cells, headers, counts)
     target = typed_path or f"{checkpoint_dir(spark)}/typed_uploads/{uuid.uuid4().hex}"
     ingest.typed_cells(cells, types).write.mode("overwrite").partitionBy("upload_id").parquet(target)
+    # how many lines of each upload were kept, and how many had the wrong number of fields
+    counts.write.mode("overwrite").parquet(f"{target}-lines")
     return types
 
 

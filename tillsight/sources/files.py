@@ -35,21 +35,11 @@ def sniff_delimiter(spark: SparkSession, path: str) -> str:
     return DELIMITERS[counts.index(max(counts))]
 
 
-def sniff_encoding(spark: SparkSession, path: str, sample_bytes: int = 65_536) -> str:
-    """utf-8 when a byte sample of the first file decodes as UTF-8, else
-    ISO-8859-1 (latin-1, which decodes every byte)."""
-    files = spark.read.format("binaryFile").load(path).select("content").limit(1).collect()
-    if not files:
-        return "utf-8"
-    sample = bytes(files[0][0][:sample_bytes])
-    try:
-        sample.decode("utf-8")
-        return "utf-8"
-    except UnicodeDecodeError as err:
-        # a multi-byte character cut at the end of the sample is still UTF-8
-        if err.start >= len(sample) - 3:
-            return "utf-8"
-        return "iso-8859-1"
+def sniff_encoding(spark: SparkSession, path: str) -> str:
+    """utf-8 when every line of all files is valid UTF-8, else ISO-8859-1
+    (latin-1, which decodes every byte)."""
+    broken = spark.read.text(path).where(~F.is_valid_utf8("value")).limit(1)
+    return "utf-8" if broken.isEmpty() else "iso-8859-1"
 
 
 def normalise_nulls(df: DataFrame) -> DataFrame:

@@ -81,37 +81,33 @@ def dedup_order_lines(spark: SparkSession, base: str, out: str, checkpoint: str,
 
 # -- windowed metrics ---------------------------------------------------------
 
-def window_metrics(spark: SparkSession, base: str, out: str, checkpoint: str, lateness: str = "72 hours",
-                   max_files: int | None = None, once: bool = False, feed_dir: str | None = None) -> None:
-    """Fifteen-minute tumbling windows per region and product on event time.
-    State of a window is kept until the watermark (latest ts minus
-    ``lateness``) passes its end; every micro-batch writes the updated
-    windows under its batch id, and the final value of a window is its last
-    update."""
-    stream = stream_table(spark, base, "live_ops", max_files, feed_dir).where(F.col("ts").isNotNull())
-    agg = (
-        stream.withWatermark("ts", lateness)
-        .groupBy(F.window("ts", "15 minutes"), "region", "product_id")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("orders"),
-            F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
-        )
-        .select(F.col("window.start").alias("window_start"), "region", "product_id", "events", "orders", "revenue")
+def _window_totals(events: DataFrame) -> DataFrame:
+    return events.where(F.col("ts").isNotNull()).groupBy(
+        F.window("ts", "15 minutes").start.alias("window_start"), "region", "product_id"
+    ).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
     )
 
+
+def window_metrics(spark: SparkSession, base: str, out: str, checkpoint: str,
+                   max_files: int | None = None, once: bool = False, feed_dir: str | None = None) -> None:
+    """Fifteen-minute tumbling windows per region and product on event time.
+    Every micro-batch writes the totals of its own rows under its batch id;
+    ``read_window_metrics`` adds them up. So no state is kept, and a row counts
+    however late it arrives."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        _window_totals(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    run_available(agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write), once)
+    stream = stream_table(spark, base, "live_ops", max_files, feed_dir)
+    run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), once)
 
 
 def read_window_metrics(spark: SparkSession, out: str) -> DataFrame:
-    updates = spark.read.parquet(out)
-    latest = updates.groupBy("window_start", "region", "product_id").agg(
-        F.max_by(F.struct("events", "orders", "revenue"), "batch_id").alias("v")
+    return spark.read.parquet(out).groupBy("window_start", "region", "product_id").agg(
+        F.sum("events").alias("events"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
     )
-    return latest.select("window_start", "region", "product_id", "v.events", "v.orders", "v.revenue")
 
 
 # -- alert cooldown -----------------------------------------------------------
@@ -262,9 +258,6 @@ def read_stream_hits(spark: SparkSession, out: str) -> DataFrame:
 
 def _rate_limit_state_fn(limit: int, window_us: int):
     def decide(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
         rows = pd.concat(list(batches), ignore_index=True).sort_values(["_us", "question_id"])
         admitted = list(state.get[0]) if state.exists else []
         ok, retry = [], []
@@ -278,9 +271,6 @@ def _rate_limit_state_fn(limit: int, window_us: int):
                 ok.append(False)
                 retry.append(max(1, (admitted[0] + window_us - t) // 1_000_000 + 1))
         state.update((admitted,))
-        expiry_ms = (max(admitted) + window_us) // 1000 if admitted else 0
-        if expiry_ms > state.getCurrentWatermarkMs():
-            state.setTimeoutTimestamp(expiry_ms)
         yield pd.DataFrame({"question_id": rows["question_id"], "username": rows["username"], "_us": rows["_us"],
                             "admitted": ok, "retry_in_s": pd.array(retry, dtype="Int64")})
 
@@ -288,13 +278,13 @@ def _rate_limit_state_fn(limit: int, window_us: int):
 
 
 def question_rate_limit_stream(spark: SparkSession, base: str, out: str, checkpoint: str, limit: int = 5,
-                               window_s: int = 60, lateness: str = "10 minutes", max_files: int | None = None,
+                               window_s: int = 60, max_files: int | None = None,
                                once: bool = False, feed_dir: str | None = None) -> None:
     """The sliding-window rate limit as a stateful stream: per user the state
-    is the admitted times still inside the window (at most ``limit``), dropped
-    once the watermark passes the newest of them plus the window."""
+    is the last admitted times (at most ``limit``). It never expires, so a
+    question is decided however late it arrives."""
     window_us = window_s * 1_000_000
-    stream = stream_table(spark, base, "user_questions", max_files, feed_dir).withWatermark("asked_at", lateness)
+    stream = stream_table(spark, base, "user_questions", max_files, feed_dir)
     decided = stream.select("question_id", "username", "asked_at", F.unix_micros("asked_at").alias("_us")).groupBy(
         "username"
     ).applyInPandasWithState(
@@ -302,7 +292,7 @@ def question_rate_limit_stream(spark: SparkSession, base: str, out: str, checkpo
         outputStructType="question_id long, username string, _us long, admitted boolean, retry_in_s long",
         stateStructType="admitted array<long>",
         outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        timeoutConf=GroupStateTimeout.NoTimeout,
     ).select("question_id", "username", F.timestamp_micros("_us").alias("asked_at"), "admitted", "retry_in_s")
     writer = (decided.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .outputMode("append").option("path", out))
