@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NO_ID = 2**63 - 1
+ROWS_PER_BATCH = 1_000
 
 
 def read_corpus(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -19,7 +20,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     ``doc_key`` is the id, or the largest long where it is null. Together with
     ``text_key``, a hash of the text, it identifies a row even where an id
     occurs twice with different texts. A null text becomes an empty one.
+
+    Texts travel to Python in batches of ``ROWS_PER_BATCH`` rows, set in the
+    session, so that long ones fit in a worker's memory.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),

@@ -16,7 +16,7 @@ from tillsight.llm.documents import keyed_texts
 from tillsight.llm.repeated_passages import positions_within
 from tillsight.llm.text_arrays import BLANK_SEPARATED, TextBlock, binary_column, text_blocks
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 #: Where a word may be cut without changing its tokens: between an ASCII letter and punctuation.
 #: Apostrophes (as in "it's") and bars (in special tokens) bind letters and stay.
 _BREAKS = np.zeros(256, np.uint8)
