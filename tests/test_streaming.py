@@ -93,3 +93,31 @@ def test_rate_limit_stream_restart(spark, root, scratch_dir):
     _run_twice(jobs.question_rate_limit_stream, spark, root, paths, feed)
     got = spark.read.parquet(paths[0])
     assert_same(got, duck(f"{root}/{BASE}"), operations.QUESTION_RATE_LIMIT_SQL, ["question_id"])
+
+
+def test_late_rows_count(spark, scratch_dir):
+    """Made-up events and questions; the second file brings some from long before the first."""
+    def feed(name, rows, schema):
+        folder = f"{scratch_dir}/late-{name}"
+        for part in rows:
+            spark.createDataFrame(part, schema).select("*").withColumn("at", F.to_timestamp("at")).coalesce(1).write.mode("append").parquet(folder)
+        return folder
+
+    events = [[("2025-10-10 12:00:00", "north", 2)], [("2025-10-06 08:00:00", "north", 3), ("2025-10-10 12:01:00", "north", 5)]]
+    folder = feed("events", events, "at string, region string, orders int")
+    named = f"{scratch_dir}/late-events-named"
+    for file in sorted(spark.read.parquet(folder).inputFiles()):
+        spark.read.parquet(file).withColumnRenamed("at", "ts").write.mode("append").parquet(named)
+    out, ck = jobs.job_paths(spark, "t-late", f"{scratch_dir}/late-windows")
+    jobs.window_metrics(spark, scratch_dir, out, ck, max_files=1, feed_dir=named)
+    got = sorted((str(r.window_start), r.events, r.orders) for r in jobs.read_window_metrics(spark, out).collect())
+    assert got == [("2025-10-06 08:00:00", 1, 3), ("2025-10-10 12:00:00", 2, 7)]
+
+    questions = [[(1, "2025-10-10 12:00:00", "ann")], [(2, "2025-10-10 11:30:00", "ann")]]
+    folder = feed("questions", questions, "question_id long, at string, username string")
+    named = f"{scratch_dir}/late-questions-named"
+    for file in sorted(spark.read.parquet(folder).inputFiles()):
+        spark.read.parquet(file).withColumnRenamed("at", "asked_at").write.mode("append").parquet(named)
+    out, ck = jobs.job_paths(spark, "t-late-q", f"{scratch_dir}/late-limit")
+    jobs.question_rate_limit_stream(spark, scratch_dir, out, ck, max_files=1, feed_dir=named)
+    assert sorted((r.question_id, r.admitted) for r in spark.read.parquet(out).collect()) == [(1, True), (2, True)]

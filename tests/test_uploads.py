@@ -104,8 +104,8 @@ def test_typed_table_written_per_upload(spark, root, scratch_dir):
     types = q.ingest_uploads(spark, f"{root}/sf0.001", typed_path=path).collect()
     typed = spark.read.parquet(path)
     assert {r["upload_id"] for r in types} == {r["upload_id"] for r in typed.select("upload_id").distinct().collect()}
-    nums = typed.where("logical_type in ('numeric', 'currency', 'percent')").where("number_value is null").count()
-    assert nums >= 0
+    numbers = typed.where("logical_type in ('numeric', 'currency', 'percent')")
+    assert numbers.where("number_value is not null").count() > 0.5 * numbers.count()
 
 
 def test_roles_and_kind(spark, root):
@@ -113,8 +113,6 @@ def test_roles_and_kind(spark, root):
     roles = spark_rows(q.upload_column_roles(spark, base))
     by = {(r["upload_id"], r["role"]): r["column_name"] for r in roles}
     kinds = {r["upload_id"]: r["kind"] for r in spark_rows(q.upload_dataset_kind(spark, base))}
-    for (uid, role), col in by.items():
-        assert col is not None
     assert set(kinds.values()) <= {"sales", "inventory", "events", "customers", "transactions", "generic"}
     # snake_case headers carry every role
     heads = spark_rows(ingest.upload_headers(spark.read.parquet(f"{base}/upload_lines.parquet")))
@@ -122,3 +120,27 @@ def test_roles_and_kind(spark, root):
     for uid in snake:
         assert by[(uid, "customer")] == "customer_id" and by[(uid, "date")] == "order_date"
         assert kinds[uid] == "sales"
+
+
+def test_made_up_files(spark):
+    """Headers and cells made up for the test, with types and roles given by hand."""
+    files = {
+        1: ["Order No;Order Date;Item;Sales Region;Total", "10d;2025-01-01 10:00:00;a;n;$1", "5f;2025-01-02T11:30:00Z;b;s;$2", "short"],
+        2: ["client,day,revenue"],
+        3: ["sku|stock", "a|3"],
+    }
+    rows = [(i, "u", f"{i}.csv", None, n + 1, line) for i, lines in files.items() for n, line in enumerate(lines)]
+    lines = spark.createDataFrame(
+        rows, "upload_id long, username string, file_name string, uploaded_at timestamp, line_no int, line string")
+    headers = ingest.upload_headers(lines)
+    cells, counts = ingest.upload_cells(lines, headers)
+    types = {(r.upload_id, r.column_name): (r.logical_type, r.data_lines) for r in ingest.infer_types(cells, headers, counts).collect()}
+    assert types[1, "order_no"][0] == "text" and types[1, "order_date"][0] == "datetime" and types[1, "total"] == ("currency", 2)
+    assert types[2, "client"][1] == 0 and len(types) == 10
+    assert {r.upload_id: r.dropped_lines for r in counts.collect()}[1] == 1
+    roles = {(r.upload_id, r.role): r.column_name for r in ingest.column_roles(headers).collect()}
+    assert roles == {
+        (1, "date"): "order_date", (1, "product"): "item", (1, "region"): "sales_region", (1, "amount"): "total",
+        (2, "customer"): "client", (2, "date"): "day", (2, "amount"): "revenue", (3, "product"): "sku"}
+    kinds = {r.upload_id: r.kind for r in ingest.dataset_kind(headers).collect()}
+    assert kinds == {1: "sales", 2: "sales", 3: "inventory"}
