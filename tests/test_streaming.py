@@ -79,14 +79,26 @@ def test_arrival_hour_scoring_matches_definition(spark, root, folder):
     assert_same(got, duck(base), streams.STREAMING_ANOMALY_DETECTION_SQL, ["seq", "metric"], {"z_score": 1e-9})
 
 
-def test_anomaly_stream_equals_batch(spark, root, scratch_dir):
-    feed = _feed(spark, root, scratch_dir, "live_ops", "arrived_at", parts=1)
-    out, ck = jobs.job_paths(spark, "t-anomaly", f"{scratch_dir}/anomaly")
-    jobs.anomaly_stream(spark, f"{root}/{BASE}", out, ck, feed_dir=feed)
-    got = jobs.read_stream_hits(spark, out)
+def test_anomaly_stream_equals_batch_when_files_split_hours(spark, root, scratch_dir):
+    feed = _feed(spark, root, scratch_dir, "live_ops", "seq", parts=3)
+    paths = jobs.job_paths(spark, "t-anomaly", f"{scratch_dir}/anomaly")
+    _run_twice(jobs.anomaly_stream, spark, root, paths, feed)
+    got = jobs.read_stream_hits(spark, paths[0])
     assert_same(got, duck(f"{root}/{BASE}"), streams.STREAMING_ANOMALY_DETECTION_SQL, ["seq", "metric"], {"z_score": 1e-9})
 
 
+def test_arrival_hour_scores_of_large_values(spark):
+    """Made-up revenue near a million: a small spread with one outlier, and a constant segment."""
+    rows = [(i, f"2025-10-10 {i % 5:02}:10:00", "north", "p1", 1, 1, 1e6 + i % 2 * 0.01) for i in range(60)]
+    rows += [(60, "2025-10-10 05:00:00", "north", "p1", 1, 1, 1e6 + 0.1)]
+    rows += [(100 + i, f"2025-10-10 {i % 5:02}:20:00", "south", "p2", 1, 1, 1e6 + 0.1) for i in range(30)]
+    live = spark.createDataFrame(
+        rows, "seq long, arrived_at string, region string, product_id string, orders int, inventory int, revenue double"
+    ).withColumn("arrived_at", F.to_timestamp("arrived_at")).withColumn("ts", F.col("arrived_at"))
+    hits = [(r.seq, r.metric, r.scope) for r in anomaly.detect_by_arrival_hour(live).collect()]
+    assert hits == [(60, "revenue", "segment")]
+
+
 def test_rate_limit_stream_restart(spark, root, scratch_dir):
     feed = _feed(spark, root, scratch_dir, "user_questions", "asked_at")
     paths = jobs.job_paths(spark, "t-rate", f"{scratch_dir}/rate")

@@ -97,61 +97,64 @@ def score_against(
 
 
 def hourly_moments(live: DataFrame, metrics: list[str] = METRICS) -> DataFrame:
-    """Partial moments per arrival hour, segment and metric: rows, n, sum,
-    and sum of squared deviations from the partial mean (m2)."""
-    long = _long(live.withColumn("hour", F.date_trunc("hour", "arrived_at")), metrics)
-    return long.groupBy("hour", *SEGMENT, "metric").agg(
+    """Partial moments per arrival hour, segment and metric: rows, values (n),
+    their mean, smallest and largest, and the sum of squared deviations from
+    the mean (m2). Rows without an arrival time belong to no hour."""
+    arrived = live.where(F.col("arrived_at").isNotNull()).withColumn("hour", F.date_trunc("hour", "arrived_at"))
+    return _long(arrived, metrics).groupBy("hour", *SEGMENT, "metric").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("value").alias("n"),
-        F.coalesce(F.sum("value"), F.lit(0.0)).alias("s"),
-        F.coalesce(F.var_pop("value") * F.count("value"), F.lit(0.0)).alias("m2"),
+        F.avg("value").alias("mean"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        (F.var_pop("value") * F.count("value")).alias("m2"),
     )
 
 
-def _merged(parts: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """Merge partial moments (rows, n, s, m2) per ``keys`` in one
-    aggregation: N = sum n, mean = sum s / N and
-    M2 = sum (m2_i + s_i^2 / n_i) - N mean^2, the parallel-variance merge
-    written with sums (null keys group like any value)."""
-    per_part = F.when(F.col("n") > 0, F.col("m2") + F.col("s") * F.col("s") / F.col("n")).otherwise(F.lit(0.0))
-    out = parts.groupBy(*keys).agg(
-        F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum(per_part).alias("q")
+def _running(moments: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Statistics per ``keys`` and hour over all partial moments up to that hour.
+
+    Means are taken as deviations from the key's smallest one, so that large
+    values with a small spread lose no digits. The window sees one row per hour."""
+    base = F.min("mean").over(Window.partitionBy(*keys))
+    dev = F.col("mean") - F.col("base")
+    hourly = moments.withColumn("base", base).groupBy(*keys, "hour", "base").agg(
+        F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.coalesce(F.sum(F.col("n") * dev), F.lit(0.0)).alias("d"),
+        F.coalesce(F.sum(F.col("m2") + F.col("n") * dev * dev), F.lit(0.0)).alias("q"),
     )
-    mean = F.when(F.col("n") > 0, F.col("s") / F.col("n"))
-    raw = F.col("q") - F.col("n") * mean * mean
-    # round-off of the sum form must not turn a constant segment into a tiny spread
-    m2 = F.when(raw <= F.abs(F.col("q")) * 1e-12, F.lit(0.0)).otherwise(raw)
-    return out.select(
-        *keys,
-        F.col("rows").alias(f"{prefix}_rows"), F.col("n").alias(f"{prefix}_n"), mean.alias(f"{prefix}_mean"),
-        F.when(F.col("n") > 0, F.sqrt(m2 / F.col("n"))).alias(f"{prefix}_std"),
+    so_far = Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = hourly.select(
+        *keys, F.col("hour").alias("batch_hour"), "base",
+        *(F.sum(c).over(so_far).alias(c) for c in ("rows", "n", "d", "q")),
+        F.min("low").over(so_far).alias("low"), F.max("high").over(so_far).alias("high"),
+    )
+    shift = F.col("d") / F.col("n")
+    spread = F.sqrt(F.greatest(F.col("q") / F.col("n") - shift * shift, F.lit(0.0)))
+    return total.select(
+        *keys, "batch_hour", F.col("rows").alias(f"{prefix}_rows"), F.col("n").alias(f"{prefix}_n"),
+        F.when(F.col("n") > 0, F.col("base") + shift).alias(f"{prefix}_mean"),
+        F.when(F.col("n") > 0, F.when(F.col("low") == F.col("high"), F.lit(0.0)).otherwise(spread)).alias(f"{prefix}_std"),
     )
 
 
-def cumulative_stats(moments: DataFrame, hours: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Segment and global statistics of everything arrived before the end of
-    each hour in ``hours``, from partial moments (one row per hour,
-    segment and metric, so the hour join stays small)."""
-    upto = moments.join(F.broadcast(hours.select(F.col("hour").alias("batch_hour"))),
-                        F.col("hour") <= F.col("batch_hour"))
-    seg = _merged(upto, ["batch_hour", *SEGMENT, "metric"], "seg")
-    glob = _merged(upto, ["batch_hour", "metric"], "g")
-    return seg, glob
-
-
-def detect_by_arrival_hour(live: DataFrame, metrics: list[str] = METRICS, threshold: float = 2.5) -> DataFrame:
-    """Score each row in its arrival hour against the statistics of all rows
-    arrived before the end of that hour (as a stream of hourly batches
-    would); one row per hit with the batch hour."""
-    moments = hourly_moments(live, metrics)
-    hours = moments.select("hour").distinct()
-    seg, glob = cumulative_stats(moments, hours)
+def score_by_arrival_hour(live: DataFrame, moments: DataFrame, metrics: list[str] = METRICS,
+                          threshold: float = 2.5) -> DataFrame:
+    """Score each row of ``live`` against everything that ``moments`` holds up to
+    the end of the row's arrival hour; one row per hit with the batch hour."""
     long = _long(live.withColumn("batch_hour", F.date_trunc("hour", "arrived_at")), metrics)
+    seg, glob = _running(moments, [*SEGMENT, "metric"], "seg"), _running(moments, ["metric"], "g")
     return score_against(long, seg, glob, ["batch_hour"], threshold).select(
         "seq", "metric", "batch_hour", *SEGMENT, "value", "z_score", "scope"
     )
 
 
+def detect_by_arrival_hour(live: DataFrame, metrics: list[str] = METRICS, threshold: float = 2.5) -> DataFrame:
+    """Score each row in its arrival hour against the statistics of all rows
+    arrived before the end of that hour (as a stream of hourly batches would)."""
+    return score_by_arrival_hour(live, hourly_moments(live, metrics), metrics, threshold)
+
+
 def top_anomalies(hits: DataFrame, k: int = 50) -> DataFrame:
     """The k strongest hits by |z| (ties by seq, metric), ranked 1..k."""
     order = [F.abs("z_score").desc(), F.col("seq"), F.col("metric")]

@@ -216,42 +216,34 @@ def read_action_state(spark: SparkSession, state: str) -> DataFrame:
 def anomaly_stream(spark: SparkSession, base: str, out: str, checkpoint: str,
                    max_files: int | None = None, once: bool = False,
         feed_dir: str | None = None) -> None:
-    """Score the live feed as it arrives. Each micro-batch stores the partial
-    moments (rows, n, sum, M2) of its rows per arrival hour, segment and
-    metric under its batch id, merges all partials up to each of its hours
-    (Chan's parallel formula) and scores its rows against them. The moments
-    table is the running state; a replayed batch overwrites its own
-    partials and hits."""
+    """Take in the live feed for anomaly scores. Each micro-batch lands its rows
+    and their partial moments per arrival hour, segment and metric under its
+    batch id, so a replayed batch overwrites its own and never counts twice.
+    ``read_stream_hits`` scores the rows against the moments."""
     stream = stream_table(spark, base, "live_ops", max_files, feed_dir)
 
-    def score(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            anomaly.hourly_moments(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{out}/moments/batch_id={batch_id}"
-            )
-            moments = spark.read.parquet(f"{out}/moments").where(F.col("batch_id") <= batch_id).drop("batch_id")
-            with_hour = batch.withColumn("batch_hour", F.date_trunc("hour", "arrived_at"))
-            hours = with_hour.select(F.col("batch_hour").alias("hour")).distinct()
-            seg, glob = anomaly.cumulative_stats(moments, hours)
-            long = anomaly._long(with_hour, anomaly.METRICS)
-            hits = anomaly.score_against(long, seg, glob, ["batch_hour"]).select(
-                "seq", "metric", "batch_hour", *anomaly.SEGMENT, "value", "z_score", "scope"
-            )
-            hits.write.mode("overwrite").parquet(f"{out}/hits/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(score), once)
-
-
-def read_stream_hits(spark: SparkSession, out: str) -> DataFrame:
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = f"{out}/rows/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(rows)
+        anomaly.hourly_moments(spark.read.schema(batch.schema).parquet(rows)).write.mode("overwrite").parquet(
+            f"{out}/moments/batch_id={batch_id}")
+
+    run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land), once)
+
+
+def read_stream_hits(spark: SparkSession, out: str, since: str | None = None) -> DataFrame:
+    """The anomalies among the rows landed so far, however files split the
+    hours. With ``since``, a timestamp, only rows that arrived from then on are
+    read and scored; the hour still open may change until its last row is in."""
     try:
-        return spark.read.parquet(f"{out}/hits").drop("batch_id")
+        rows, moments = (spark.read.parquet(f"{out}/{part}") for part in ("rows", "moments"))
     except AnalysisException:
         return spark.createDataFrame(
             [], "seq long, metric string, batch_hour timestamp, region string, product_id string, "
                 "value double, z_score double, scope string")
+    if since is not None:
+        rows = rows.where(F.col("arrived_at") >= F.lit(since).cast("timestamp"))
+    return anomaly.score_by_arrival_hour(rows, moments)
 
 
 # -- question rate limit ------------------------------------------------------
