@@ -26,7 +26,7 @@ def test_semicolon_csv_with_nulls_and_currency(spark, folder):
     df = files.read_any(spark, str(path))
     assert df.columns == ["Order ID", "Customer", "Order Date", "Revenue ($)", "Online"]
     rows = df.collect()
-    assert len(rows) == 3 and rows[2]["Customer"] is None
+    assert len(rows) == df.count() == 3 and rows[2]["Customer"] is None
     typed, types = infer_frame_types(df)
     kinds = {r["column_name"]: r["logical_type"] for r in types.collect()}
     assert kinds == {"order_id": "id", "customer": "text", "order_date": "datetime",
@@ -44,6 +44,9 @@ def test_latin1_and_json_shapes(spark, folder):
     arr = folder / "rows.json"
     arr.write_text(json.dumps([{"a": 1, "b": "x"}, {"a": 2, "b": "y"}]))
     assert files.read_any(spark, str(arr)).count() == 2
+    one = folder / "one.json"
+    one.write_text(json.dumps([{"order": 7, "items": [{"a": 1}, {"a": 2}]}]))
+    assert [r["order"] for r in files.read_any(spark, str(one)).collect()] == [7]
     obj = folder / "wrapped.json"
     obj.write_text(json.dumps({"meta": {"n": 2}, "rows": [{"a": 1}, {"a": 2}]}))
     assert sorted(r["a"] for r in files.read_any(spark, str(obj)).collect()) == [1, 2]

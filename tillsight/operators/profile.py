@@ -296,7 +296,7 @@ def approx_column_profile(
     lines: DataFrame,
     columns: list[str],
     numeric: list[str],
-    rsd: float = 0.02,
+    rsd: float = 0.01,
     accuracy: int = 10_000,
 ) -> DataFrame:
     """Approximate distinct counts (HyperLogLog++, relative std ``rsd``) and

@@ -24,13 +24,16 @@ SUFFIX_FORMATS = {
 }
 
 
+def _first_line(spark: SparkSession, path: str) -> str:
+    """The first non-empty line, or an empty one."""
+    first = spark.read.text(path).where(F.trim("value") != "").limit(1).collect()
+    return first[0][0] if first else ""
+
+
 def sniff_delimiter(spark: SparkSession, path: str) -> str:
     """The candidate delimiter occurring most in the first non-empty line
     (ties in the order comma, tab, semicolon, pipe)."""
-    first = spark.read.text(path).where(F.trim("value") != "").limit(1).collect()
-    if not first:
-        return ","
-    line = first[0][0]
+    line = _first_line(spark, path)
     counts = [line.count(d) for d in DELIMITERS]
     return DELIMITERS[counts.index(max(counts))]
 
@@ -54,13 +57,14 @@ def normalise_nulls(df: DataFrame) -> DataFrame:
 
 def read_delimited(spark: SparkSession, path: str, sep: str | None = None, encoding: str | None = None,
                    header: bool = True) -> DataFrame:
-    """Delimited text as all-string columns; malformed lines are dropped.
+    """Delimited text as all-string columns; malformed lines are dropped, for
+    which every line is parsed whole, also to count rows.
     Gzip files are read as well (one task per file, since gzip does not
     split)."""
     sep = sep or sniff_delimiter(spark, path)
     encoding = encoding or sniff_encoding(spark, path)
     raw = (spark.read.option("header", header).option("sep", sep).option("encoding", encoding)
-           .option("mode", "DROPMALFORMED").option("inferSchema", False).option("quote", '"').option("escape", '"')
+           .option("mode", "DROPMALFORMED").option("columnPruning", False).option("inferSchema", False).option("quote", '"').option("escape", '"')
            .csv(path))
     return normalise_nulls(raw)
 
@@ -73,8 +77,8 @@ def read_json(spark: SparkSession, path: str, lines: bool | None = None) -> Data
     df = spark.read.option("multiLine", not lines).json(path)
     arrays = [f.name for f in df.schema.fields
               if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StructType)]
-    if not lines and arrays and df.limit(2).count() == 1:
-        # one JSON object: its first array of records is the table
+    if not lines and arrays and _first_line(spark, path).lstrip("\ufeff \t").startswith("{"):
+        # a JSON object, not an array of rows: its first array of records is the table
         df = df.select(F.inline(arrays[0]))
     structs = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StructType)]
     if structs:
