@@ -21,6 +21,13 @@ from tillsight.llm.html_text import extract_text, visible_text
     ("1 < 2 and <a href=x>link</a></b></p>", "1 < 2 and link"),
     ("<table><tr><td><table><tr><td>in<td>ner</table><td>out</table>", "in  ner  out"),
     ("<p class='hidden-note'>seen</p>", "seen"),
+    ("<html><head><meta charset=utf-8><title>T</title><body><p>seen</p></html>", "seen"),
+    ("<head><style>p{}</style><template><p>no</p></template><div>seen</div>", "seen"),
+    ("<head><title>T</title>\n seen <b>too</b>", "seen too"),
+    ("<head><script>no</script><noscript><p>no</p></noscript></head>seen", "seen"),
+    ('<div class="hidden md:block">a</div><p title="the hidden cost">b</p><p title=\'style="display:none"\'>c</p>', "a\n\nb\n\nc"),
+    ("<p style='backface-visibility: hidden'>seen</p>", "seen"),
+    ("<p class=\"x\"hidden>no</p><p id=a HIDDEN=''>no</p><p data-x='>' style=display:none>no</p>yes", "yes"),
 ])
 def test_layout(html, text):
     assert visible_text(html) == text
@@ -39,7 +46,8 @@ def test_keeps_every_visible_word(spark, root):
     assert len(texts) == len(rows)
     for row in rows:
         body = re.sub(r"(?is)<!--.*?-->|<(script|style|title|noscript|template)\b.*?</\1>", " ", row.html)
-        if not re.search(r"(?i)hidden|display\s*:\s*none|<svg|<iframe", body):
+        bare = re.sub(r"""=\s*("[^"]*"|'[^']*')""", "", " ".join(re.findall(r"<[a-zA-Z][^>]*>", body)))
+        if not re.search(r"(?i)\shidden\b", bare) and not re.search(r"(?i)visibility\s*:\s*hidden|display\s*:\s*none|<svg|<iframe", body):
             plain = re.sub(r"<[a-zA-Z/!][^>]*>", "", body)
             from html import unescape
             count = lambda text: sum(c.isalnum() for c in text)

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|</(?P<end>[a-zA-Z][^\s/>]*)[^>]*>"""
     r"""|<(?P<start>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
-_HIDING = re.compile(r"""(?:^|[\s"'])hidden(?=[\s=/]|$)|style\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+_HIDING = re.compile(r"(?<![\w-])(?:display\s*:\s*none|(?:content-)?visibility\s*:\s*hidden)", re.I)
 _SPAN = re.compile(r"""colspan\s*=\s*["']?(\d{1,2})\b""", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("head script style template noscript iframe object svg math audio video canvas datalist".split())
+#: All that can stand in a page's head; anything else ends it.
+_IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes script style template".split())
 _RAW = frozenset("script style textarea title xmp iframe noscript".split())
 #: Blocks set off by an empty line, and blocks that only start a line of their own.
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol menu dl table pre blockquote figure hr".split())
@@ -43,6 +46,13 @@ _CLOSE_P = (frozenset(("p",)), _CELLS | {"table", "caption", "button", "object"}
 WIDEST_COLUMN = 40
 
 
+def _hides(attributes: str) -> bool:
+    """Whether a tag with these attributes hides its element."""
+    lowered = attributes.lower()
+    return ("hid" in lowered or "none" in lowered) and any(
+        name == "hidden" or name == "style" and _HIDING.search(value) for name, value in _ATTRIBUTE.findall(lowered))
+
+
 class _Flow:
     """Lines of text in the making."""
 
@@ -121,13 +131,15 @@ class _Page:
         self.hidden = 0
 
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head()
         if tag in _CLOSES:
             self._close_within(*_CLOSES[tag])
         elif tag in _SPACED or tag in _LINES:
             self._close_within(*_CLOSE_P)
         if tag in _CELLS and self.count["table"] and not self._inside("tr", "table"):
             self.start("tr", "")
-        hides = tag in _UNSEEN or ("hid" in attributes.lower() or "none" in attributes.lower()) and bool(_HIDING.search(attributes))
+        hides = tag in _UNSEEN or _hides(attributes)
         if not self.hidden and not hides:
             self._show(tag, attributes)
         if tag not in _VOID:
@@ -135,6 +147,11 @@ class _Page:
             self.count[tag] += 1
             self.hidden += hides
 
+    def _end_head(self) -> None:
+        """Close the head, whose end tag may be left out, if nothing in it is open."""
+        if self.open and self.open[-1][0] == "head":
+            self._pop()
+
     def _inside(self, tag: str, limit: str) -> bool:
         return next((name for name, _ in reversed(self.open) if name in (tag, limit)), limit) == tag
 
@@ -215,6 +232,8 @@ class _Page:
             self.flows[-1].end_line() if close else self.flows[-1].gap()
 
     def text(self, text: str) -> None:
+        if self.hidden and text.strip(" \t\n\r\f"):
+            self._end_head()
         if text and not self.hidden:
             self.flows[-1].text(unescape(text), kept=self.count["pre"] > 0 or self.count["textarea"] > 0)
 
