@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.decontamination import benchmark_overlap
@@ -56,11 +56,26 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     return docs.join(contaminated, _matching(docs, contaminated), "left_anti")
 
 
+def _without_spans(text: Column, spans: Column) -> Column:
+    """``text`` with the name of its kind in place of each span; spans that
+    overlap are replaced as one, by the name of the first."""
+
+    def add(done: Column, span: Column) -> Column:
+        gap = F.substring(text, done["stop"] + 1, span["start"] - done["stop"])
+        return F.struct(
+            F.when(span["start"] < done["stop"], done["text"]).otherwise(
+                F.concat(done["text"], gap, F.lit("["), span["kind"], F.lit("]"))).alias("text"),
+            F.greatest(done["stop"], span["stop"]).alias("stop"))
+
+    return F.aggregate(
+        spans, F.struct(F.lit("").alias("text"), F.lit(0).alias("stop")), add,
+        lambda done: F.concat(done["text"], F.substring(text, done["stop"] + 1, F.length(text))))
+
+
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replace every secret by the name of its kind; the documents stay."""
     found = find_secrets(docs).where(F.size("found") > 0).dropDuplicates(["doc_id", "text_key"])
-    clean = F.aggregate(
-        found["found"], docs["text"], lambda text, s: F.replace(text, s["match"], F.concat(F.lit("["), s["kind"], F.lit("]"))))
+    clean = _without_spans(docs["text"], found["found"])
     text = F.when(found["found"].isNotNull(), clean).otherwise(docs["text"])
     changed = {"text": text, "n_chars": F.when(found["found"].isNotNull(), F.length(clean)).otherwise(docs["n_chars"]).cast(docs.schema["n_chars"].dataType)}
     return docs.join(found, _matching(docs, found), "left").select(*(changed.get(c, docs[c]).alias(c) for c in docs.columns))

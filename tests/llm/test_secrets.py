@@ -41,6 +41,17 @@ def test_other_rules(spark):
     assert [[(s.kind, s.start, s.stop) for s in r.found] for r in rows] == [[(k, 2, 2 + len(t))] for k, t in texts.items()]
 
 
+def test_private_keys_with_their_body(spark):
+    """Made-up keys."""
+    begin, body, end = "-----BEGIN RSA PRIVATE KEY-----", "\nProc-Type: 4,ENCRYPTED\n\n" + "MadeUp+/Zz09\n" * 3000, "-----END RSA PRIVATE KEY-----"
+    whole = begin + body + end
+    texts = [f"é {whole} and {whole}\nafter", f"𝒳 {begin}{body}", f"{begin} {begin}\nabc{end} after"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = find_secrets(docs).orderBy("doc_id").collect()
+    found = [[s.match for s in r.found if s.kind == "private_key"] for r in rows]
+    assert found == [[whole, whole], [(begin + body).rstrip()], [f"{begin} {begin}\nabc{end}"]]
+
+
 def test_queries_hold_for_every_match():
     queries = {rule.kind: trigram_query(rule.pattern) for rule in RULES}
     assert queries["hex"] == []
