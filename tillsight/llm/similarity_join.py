@@ -21,6 +21,8 @@ from tillsight.llm.text_arrays import BLANK_SEPARATED, RollingHash, TextBlock, b
 from tillsight.session import ensure_checkpoint_dir
 
 HASHES, BAND, STEP = 80, 4, 16
+#: What a task compares at once: sets and bytes of n-grams in a slice, n-grams in a matrix.
+SLICE_SETS, SLICE_BYTES, COLUMNS = 2_000, 1 << 23, 4_096
 _FACTORS = np.random.default_rng(77).integers(0, 2**63, size=HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -105,9 +107,9 @@ def _probable(pairs: DataFrame, nodes: DataFrame, least: np.ndarray) -> DataFram
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
-    """The pairs whose n-gram sets are similar enough. Sets travel as 32-bit
-    hashes, which change a similarity by less than one part in 10,000."""
+def _gram_sets(texts: DataFrame, words: int) -> DataFrame:
+    """``node`` and its different n-grams ``grams``, as 32-bit hashes, which change
+    a similarity by less than one part in 10,000."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,6 +120,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, threshold: float)
                     binary_column((grams >> np.uint64(32)).astype(np.uint32), np.diff(first) * 4),
                 ], ["node", "grams"])
 
+    return texts.select("doc_key", "text").mapInArrow(sets, "node long, grams binary").dropDuplicates(["node"])
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The pairs whose n-gram sets are similar enough."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
@@ -129,8 +137,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, threshold: float)
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_key")).distinct()
-    found = texts.join(wanted, "doc_key", "left_semi").select("doc_key", "text").mapInArrow(sets, "node long, grams binary")
-    found = found.dropDuplicates(["node"]).checkpoint()
+    found = _gram_sets(texts.join(wanted, "doc_key", "left_semi"), words).checkpoint()
     named = lambda node, name: found.select(F.col("node").alias(node), F.col("grams").alias(name))
     return (
         pairs.join(named("a", "one"), "a").join(named("b", "two"), "b").select("a", "b", "one", "two")
@@ -138,6 +145,61 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, threshold: float)
     )
 
 
+def _similar(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """Which of the sets at ``left`` are similar to which of those at ``right``."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # n-grams of a single set add nothing to what two sets share
+    common = held[column] > 1
+    owner, column = np.repeat(np.arange(len(sets)), sizes)[common], (np.cumsum(held > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, (begin, begin + COLUMNS)))
+        holds = np.zeros((len(sets), int(column[part.stop - 1]) + 1 - begin), np.float32)
+        holds[owner[part], column[part] - begin] = 1
+        shared += holds[left] @ holds[right].T
+    return shared >= threshold * (sizes[left][:, None] + sizes[right][None, :] - shared.astype(np.float64))
+
+
+def _links_within(members: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
+    """``node`` and ``n``, the documents whose sets differ from the node's but are similar.
+
+    ``members`` has the ``node``, ``component`` and number of ``documents`` of each
+    different set. All sets of a component are compared. A large component is cut
+    into slices, and each two slices meet in a group of their own, which returns
+    a count for each node, not its pairs."""
+    sets = _gram_sets(texts.join(members.select(F.col("node").alias("doc_key")), "doc_key", "left_semi"), words)
+    sets = sets.join(members, "node").checkpoint()
+    sizes = sets.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("grams")).alias("bytes")).where("n > 1")
+    slices = sizes.select("component", F.greatest(
+        F.ceil(F.col("n") / SLICE_SETS), F.ceil(F.col("bytes") / SLICE_BYTES)).cast("int").alias("slices"))
+    own = F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")
+    met = sets.join(slices, "component").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+
+    def count(block: pa.Table) -> pa.Table:
+        grams = [np.frombuffer(g, np.uint32) for g in block.column("grams").to_pylist()]
+        own, documents = block.column("own").to_numpy(), block.column("documents").to_numpy().astype(np.float64)
+        left, right = np.flatnonzero(own == own.min()), np.flatnonzero(own == own.max())
+        one, two = block.column("one")[0].as_py(), block.column("two")[0].as_py()
+        found = np.zeros(len(own))
+        if one == two:
+            similar = _similar(grams, left, right, threshold)
+            np.fill_diagonal(similar, False)
+            found[left] = similar @ documents[right]
+        elif own.min() != own.max():
+            similar = _similar(grams, left, right, threshold)
+            found[left], found[right] = similar @ documents[right], documents[left] @ similar
+        return pa.table({"node": block.column("node"), "n": pa.array(found.astype(np.int64))})
+
+    return (
+        met.select("component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "node", "documents", "grams")
+        .groupBy("component", "one", "two").applyInArrow(count, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
+    )
+
+
 def similar_documents(
     docs: DataFrame, words: int = 5, threshold: float = 0.8, tolerance: float = 1e-4
 ) -> DataFrame:
@@ -146,10 +208,9 @@ def similar_documents(
 
     Returns one row per input row: ``doc_id``, ``class_id``, the smallest id that
     a document is linked to directly or through others (its own if to none), and
-    ``n_links``, how many links the join keeps for it. Documents with equal sets
-    are linked to the first of them only; between different sets, pairs are
-    verified until every pair of candidates is linked, directly or through
-    others, or known to be dissimilar.
+    ``n_links``, the number of other documents that are similar to it, equal ones
+    included. Classes come from verified pairs of candidates; then all different
+    sets of a class are compared with each other.
 
     Texts without words are linked to nothing. Rows without an id have no class.
     Rows that share an id count as one document, with the first text in order.
@@ -190,7 +251,16 @@ def similar_documents(
     more = _verified(_probable(crossing, nodes, least).checkpoint(), texts, words, threshold)
 
     links = links.union(more).union(copies).checkpoint()
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = components(links).join(counts, "node")
+    classes = components(links).checkpoint()
+    equal = copies.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("copies"))
+    members = nodes.select("node").join(classes, "node").join(equal, "node", "left").select(
+        "node", "component", (F.coalesce("copies", F.lit(0)) + 1).alias("documents")).checkpoint()
+    several = members.groupBy("component").count().where("count > 1")
+    between = _links_within(members.join(several, "component", "left_semi").select("node", "component", "documents"), texts, words, threshold)
+    counts = members.join(between, "node", "left").select(
+        "node", (F.coalesce("n", F.lit(0)) + F.col("documents") - 1).alias("n_links")).checkpoint()
+    # equal documents have the count of the one that stands for them
+    counts = counts.union(copies.join(counts, copies["a"] == counts["node"]).select("b", "n_links"))
+    classes = classes.join(counts.dropDuplicates(["node"]), "node")
     return keyed_texts(docs).select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
