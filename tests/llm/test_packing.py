@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillsight.llm.packing import pack_documents
+from tillsight.llm.packing import VOCABULARY, _Shard, pack_documents
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -63,3 +63,21 @@ def test_neighbours_share_a_window(spark):
     for r in rows:
         together[r.sequence_id].add(r.doc_id % 8)
     assert sum(map(len, together.values())) / len(together) < 4
+
+
+def test_neighbours_from_all_partitions_share_a_window(spark):
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwx"
+    topics = [["".join(rng.choices(letters[3 * t : 3 * t + 3], k=4)) for _ in range(12)] for t in range(8)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(topics[i % 8], k=20))) for i in range(800)], "doc_id long, text string")
+    rows = pack_documents(docs.repartition(40), FILE, window=512, shard_tokens=8_000).collect()
+    together = defaultdict(set)
+    for r in rows:
+        together[r.sequence_id].add(r.doc_id % 8)
+    assert len({r.doc_id for r in rows}) == 800 and sum(map(len, together.values())) / len(together) < 3
+
+
+def test_every_token_finds_neighbours():
+    texts = [np.arange(20, dtype=np.uint16), *(np.array([t, 100 + t], np.uint16) for t in range(20))]
+    shard = _Shard(texts, np.ones(VOCABULARY), 5.0)
+    assert sorted(shard.neighbours(0, np.arange(21) > 0)) == list(range(1, 21))

@@ -1,8 +1,10 @@
 """Packs documents into training sequences, next to documents that resemble them.
 
-Each shard of documents gets a BM25 index over token ids. A seed document's
-most telling tokens retrieve unused neighbours, which fill its window in order
-of score. The statistics behind the scores cover the whole corpus.
+The corpus is first put in order of each document's most telling tokens, so that
+documents on one subject meet in one shard wherever they were stored. Each shard
+gets a BM25 index over token ids. A seed document's tokens retrieve unused
+neighbours, which fill its window in order of score. The statistics behind the
+scores cover the whole corpus.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from tillsight.llm.tokens import token_ids
 from tillsight.session import ensure_checkpoint_dir
 
 VOCABULARY = 1 << 16
-QUERY_TOKENS = 12
+SUBJECT_TOKENS = 4
 K1, B = 1.2, 0.75
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -34,10 +36,15 @@ def _distinct(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pairs // VOCABULARY, pairs % VOCABULARY, counts
 
 
-def _corpus_statistics(tokenized: DataFrame) -> tuple[np.ndarray, float]:
-    """In how many documents each token occurs, as its inverse document
-    frequency, and the mean number of tokens of a document. There are at most
-    ``VOCABULARY`` tokens, whatever the corpus."""
+def _bm25(count: np.ndarray, rarity: np.ndarray, size: np.ndarray, mean_size: float) -> np.ndarray:
+    return rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * size / mean_size))
+
+
+def _corpus_statistics(tokenized: DataFrame) -> tuple[np.ndarray, float, int]:
+    """In how many documents each token occurs, as its inverse document frequency
+    (0 if in one only, as it leads to no other), the mean number of tokens of a
+    document and the number of all tokens. There are at most ``VOCABULARY``
+    different ones, whatever the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents, total, held = 0, 0, np.zeros(VOCABULARY, np.int64)
@@ -58,7 +65,36 @@ def _corpus_statistics(tokenized: DataFrame) -> tuple[np.ndarray, float]:
     documents, total = counts.pop(-1, 0), counts.pop(-2, 0)
     held = np.zeros(VOCABULARY)
     held[list(counts)] = list(counts.values())
-    return np.log1p((documents - held + 0.5) / (held + 0.5)), max(1.0, total / max(1, documents))
+    rarity = np.where(held > 1, np.log1p((documents - held + 0.5) / (held + 0.5)), 0)
+    return rarity, max(1.0, total / max(1, documents)), total
+
+
+def _by_subject(tokenized: DataFrame, rarity: np.ndarray, mean_size: float, parts: int) -> DataFrame:
+    """The documents in ``parts`` ranges of their ``SUBJECT_TOKENS`` tokens of most
+    weight. ``place`` differs for each row, so that a subject of any size can be cut."""
+    sent = tokenized.sparkSession.sparkContext.broadcast(rarity)
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            texts = [np.frombuffer(t, np.uint16) for t in batch.column("ids").to_pylist()]
+            sizes = np.array([len(t) for t in texts])
+            document, token, count = _distinct(np.concatenate(texts), sizes)
+            ranked = np.lexsort((-_bm25(count, sent.value[token], sizes[document], mean_size), document))
+            turn = positions_within(np.bincount(document, minlength=len(texts)))
+            subject = np.zeros((len(texts), SUBJECT_TOKENS), np.int64)
+            best = turn < SUBJECT_TOKENS
+            subject[document[best], turn[best]] = token[ranked[best]]
+            keys = (subject << np.arange(16 * (SUBJECT_TOKENS - 1), -1, -16)).sum(axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("ids"), pa.array(keys), pa.array(place + np.arange(len(texts)))],
+                ["doc_id", "ids", "subject", "place"])
+            place += len(texts)
+
+    named = tokenized.mapInArrow(name, "doc_id long, ids binary, subject long, place long").checkpoint()
+    return named.repartitionByRange(parts, "subject", "place").sortWithinPartitions("subject", "place").select("doc_id", "ids")
 
 
 class _Shard:
@@ -68,20 +104,17 @@ class _Shard:
     def __init__(self, texts: list[np.ndarray], rarity: np.ndarray, mean_size: float):
         sizes = np.array([len(t) for t in texts])
         document, token, count = _distinct(np.concatenate(texts), sizes)
-        weight = rarity[token] * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[document] / mean_size))
+        weight = _bm25(count, rarity[token], sizes[document], mean_size)
         order = np.argsort(token, kind="stable")
         self.documents, self.weights = document[order], weight[order]
         self.lists = np.searchsorted(token[order], np.arange(VOCABULARY + 1))
-        # each document asks with the tokens that weigh most in it, if others have them
-        weight = np.where(np.diff(self.lists)[token] > 1, weight, 0)
-        ranked = np.lexsort((-weight, document))
-        best = positions_within(np.bincount(document, minlength=len(texts))) < QUERY_TOKENS
-        chosen = ranked[best & (weight[ranked] > 0)]
-        self.queries = token[chosen]
-        self.first_query = np.searchsorted(document[chosen], np.arange(len(texts) + 1))
+        # each document asks with all of its tokens that others have
+        asks = (np.diff(self.lists)[token] > 1) & (weight > 0)
+        self.queries = token[asks]
+        self.first_query = np.searchsorted(document[asks], np.arange(len(texts) + 1))
 
     def neighbours(self, seed: int, free: np.ndarray) -> np.ndarray:
-        """Documents that share telling tokens with ``seed`` and are free, best first."""
+        """Documents that share tokens with ``seed`` and are free, best first."""
         tokens = self.queries[self.first_query[seed] : self.first_query[seed + 1]]
         spans = [slice(self.lists[t], self.lists[t + 1]) for t in tokens]
         if not spans:
@@ -157,13 +190,14 @@ def pack_documents(
     Every token lies in exactly one piece. A shard's last tokens form sequences
     whose lengths are powers of two; the others are full.
 
-    Documents are packed with others of their shard, about ``shard_tokens`` of
-    one input partition. A null text consists of its closing token. Repeated
+    Documents are packed with others of their shard: about ``shard_tokens`` that
+    follow each other when the corpus is ordered by subject. A null text consists of its closing token. Repeated
     rows are packed once each.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     tokenized = token_ids(docs, tokenizer_file, end_id).checkpoint()
-    rarity, mean_size = _corpus_statistics(tokenized)
+    rarity, mean_size, total = _corpus_statistics(tokenized)
+    ordered = _by_subject(tokenized, rarity, mean_size, max(1, round(total / shard_tokens)))
     sent = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +216,7 @@ def pack_documents(
                 [pa.array(c, pa.int64()) for c in columns],
                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
-    return tokenized.mapInArrow(pack, PIECES)
+    return ordered.mapInArrow(pack, PIECES)
 
 
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
