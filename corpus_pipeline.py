@@ -22,6 +22,7 @@ from tillsight.llm.similarity_join import similar_documents
 from tillsight.session import checkpoint_dir
 
 LEAST_QUALITY = 0.7
+ROW_KEY = "__row_key"
 
 
 def _matching(docs: DataFrame, found: DataFrame) -> F.Column:
@@ -37,17 +38,27 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
     return docs.join(rejected, _matching(docs, rejected), "left_anti")
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Of documents linked by similar n-grams, keep the one with the smallest id.
+def _row_key(docs: DataFrame) -> Column:
+    """A hash of id and text, which tells different rows apart even if they share an id or have none."""
+    return F.xxhash64(docs["doc_id"].cast("long"), F.coalesce(docs["text"].cast("string"), F.lit("")))
+
 
-    Of rows that share an id, one stays. Rows without an id all stay."""
-    later = similar_documents(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    kept = docs.join(later, "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Of rows linked by similar n-grams, keep the one with the smallest id, one
+    without an id only if none has any. Of rows with equal id and text, one stays."""
+    keys = docs.select(_row_key(docs).alias("row_key"), F.col("doc_id").cast("long").alias("id"))
+    linked = similar_documents(docs.select(_row_key(docs).alias("doc_id"), "text")).where("n_links > 0").select(
+        F.col("doc_id").alias("row_key"), "class_id").distinct()
+    linked = keys.join(linked, "row_key").distinct().checkpoint()
+    first = linked.groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first"))
+    later = linked.select("row_key").join(first.select("first.row_key"), "row_key", "left_anti")
+    kept = docs.join(later, _row_key(docs) == later["row_key"], "left_anti")
+    repeated = keys.groupBy("row_key").count().where("count > 1").select("row_key").checkpoint()
     if repeated.isEmpty():
         return kept
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(
-        kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+    again = _row_key(kept) == repeated["row_key"]
+    one_each = kept.join(repeated, again, "left_semi").withColumn(ROW_KEY, _row_key(kept)).dropDuplicates([ROW_KEY]).drop(ROW_KEY)
+    return kept.join(repeated, again, "left_anti").unionByName(one_each)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
