@@ -32,3 +32,11 @@ def test_without_labels_of_both_kinds(spark):
     assert [r.score for r in score_quality(docs, fit_quality(docs, none)).collect()] == [0.5, 0.5]
     assert score_quality(docs, fit_quality(docs, docs.select("doc_id", F.lit(1).alias("quality")))).first().score == 1
     assert score_quality(docs.limit(0), fit_quality(docs.limit(0), none)).count() == 0
+
+
+def test_sample_covers_all_sources(spark):
+    """Long texts of one label come first, and all texts exceed the sample's bytes."""
+    rows = [(i, f"good words {i} " * 300, 1) for i in range(500)] + [(i, f"bad things {i} " * 60, 0) for i in range(500, 1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int").coalesce(1)
+    model = fit_quality(table.select("doc_id", "text"), table.select("doc_id", "quality"), sample_bytes=200_000)
+    assert model.good and model.bad and 0.2 < model.base < 0.8

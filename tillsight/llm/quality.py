@@ -84,24 +84,22 @@ def fit_quality(
     """Learn from the documents that ``labels`` (``doc_id``, ``quality`` 0 or 1) marks.
 
     The model is fitted on the driver, on about ``sample_rows`` labelled rows
-    chosen by a hash of their id, and at most ``sample_bytes`` of their text.
+    chosen by a hash of their id, or fewer if their texts would exceed about
+    ``sample_bytes``; the share is the same wherever a row is stored.
     Half of them train the dictionaries, the other half the calibration.
     Labels that are null, or whose document is missing, are left out.
     """
     labels = labels.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality")
     ).where("doc_id is not null and quality in (0, 1)")
-    share = min(1.0, sample_rows / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows: list[tuple[int, int, bytes]] = []
-    size = 0
-    # the sample's size is bounded by sample_rows
-    for doc_id, text, quality in texts.join(F.broadcast(chosen), "doc_id").toLocalIterator():
-        rows.append((doc_id, quality, text.encode()))
-        size += len(rows[-1][2])
-        if size > sample_bytes:
-            break
+    sizes = texts.select("doc_id", F.octet_length("text").cast("long").alias("size"))
+    labelled_bytes = sizes.join(labels, "doc_id").agg(F.sum("size")).first()[0] or 0
+    share = min(1.0, sample_rows / max(1, labels.count()), sample_bytes / max(1, labelled_bytes))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # the sample's size is bounded by the share
+    rows = [(doc_id, quality, text.encode())
+            for doc_id, text, quality in texts.join(F.broadcast(chosen), "doc_id").toLocalIterator()]
     rows.sort()
     base = float(np.mean([q for _, q, _ in rows])) if rows else 0.5
     good, bad = (_dictionary([t for _, q, t in rows[::2] if q == kind], dictionary_bytes) for kind in (1, 0))
