@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.llm.collocations import collocations
 from tillsight.llm.decontamination import benchmark_overlap
 from tillsight.llm.documents import read_corpus
 from tillsight.llm.html_text import extract_text
@@ -16,6 +17,7 @@ from tillsight.llm.personal_data import find_personal_data
 from tillsight.llm.quality import fit_quality, score_quality
 from tillsight.llm.repeated_bytes import remove_repeated_bytes
 from tillsight.llm.secrets import find_secrets
+from tillsight.llm.simhash import simhash_groups
 from tillsight.llm.similarity_join import similar_documents
 from tillsight.llm.substring_dedup import remove_repeated_passages
 from tillsight.llm.text_spans import span_list
@@ -101,3 +103,13 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def similar_document_classes(spark: SparkSession, base: str) -> DataFrame:
     """For every document its class of near copies: Jaccard similarity of 0.8 between sets of five words."""
     return similar_documents(read_corpus(spark, base, "documents"))
+
+
+def simhash_components(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents whose 64-bit SimHash fingerprints are at most three bits apart."""
+    return simhash_groups(read_corpus(spark, base, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    return collocations(read_corpus(spark, base, "documents"))
