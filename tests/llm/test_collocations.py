@@ -56,7 +56,9 @@ def test_equals_a_plain_count(spark):
 
 def test_full_cells_and_long_texts_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(module, "PART_BYTES", 40)
-    monkeypatch.setattr(module, "LOG_CELLS", 15)
+    monkeypatch.setattr(module, "SLICE", 16)
+    monkeypatch.setattr(module, "LEAST_LOG_CELLS", 4)
+    monkeypatch.setattr(module, "MOST_LOG_CELLS", 6)
     text = " ".join(text for _, text in made_up_rows(2, 80) if text) + " " + "endless" * 30 + " red fox"
     rows = [("en", text), ("de", "a" * 200)]
     got = collocations(spark.createDataFrame(rows, "lang string, text string"), support=4).collect()

@@ -5,29 +5,35 @@ corpus lies in shards that are scanned in turn. A longer phrase is counted from
 scan after the one in which both phrases of one word less reached the threshold, and
 until it has seen every shard once. So a phrase need not wait for a full pass over
 the shorter ones, and phrases with rare parts are never counted.
+
+These scans count in a fixed number of cells, which several phrases may share. That
+never makes a count too low. What reached the threshold is then counted exactly.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.llm.arrow_rows import rows_of
 from tillsight.llm.documents import ROWS_PER_BATCH
 from tillsight.llm.text_arrays import TextBlock, Words, mix, text_blocks
-from tillsight.session import checkpoint_dir, ensure_checkpoint_dir
+from tillsight.session import ensure_checkpoint_dir
 
 #: A long text is counted in parts of this many bytes.
 PART_BYTES = 1 << 21
-#: Phrases that reached the threshold are marked in this many cells, so that tasks can
-#: ask for them in constant memory. Phrases in one cell start together, which costs
-#: time when cells run out but changes no count.
-LOG_CELLS = 26
-_BITMAP = 1 << 15
+#: There is a cell for so many bytes of text, within these bounds: a task holds a byte or
+#: two for each. With more text, more rare phrases are counted exactly as well.
+BYTES_PER_CELL, LEAST_LOG_CELLS, MOST_LOG_CELLS = 16, 16, 28
+SLICE = 1 << 16
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 _BREAKS = np.zeros(256, bool)
@@ -80,98 +86,125 @@ def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.large_string(), count, [None, pa.py_buffer(offsets), pa.py_buffer(data[source])]).cast(pa.string())
 
 
-class _Marks:
-    """Which phrases reached the threshold, and which of them within the last cycle."""
+class _Cells:
+    """How often the phrases in each cell were seen, up to the threshold, and which
+    cells reached it: ever, and within the last cycle of scans."""
+
+    def __init__(self, log_cells: int, support: int, shards: int):
+        self.log_cells, self.support, self.shards = log_cells, support, shards
+        self.totals = np.zeros(1 << log_cells, np.min_scalar_type(support))
+        self.turns: list[np.ndarray] = []
+        self.ever = self.recent = np.zeros((1 << log_cells) // 8, np.uint8)
+
+    def at(self, keys: np.ndarray) -> np.ndarray:
+        return keys >> np.uint64(64 - self.log_cells)
 
-    def __init__(self, shards: int):
-        self.shards, self.turns, self.log_cells = shards, [], LOG_CELLS
-        self.ever = np.zeros((1 << LOG_CELLS) // 8, np.uint8)
-        self.recent = self.ever
+    def add(self, slices: Iterator) -> None:
+        """End a scan that found these counts, in slices of the cells."""
+        for number, counts in slices:
+            part = self.totals[number * SLICE : (number + 1) * SLICE]
+            more = np.frombuffer(zlib.decompress(counts), part.dtype)
+            part[:] = np.minimum(part.astype(np.int64) + more, self.support)
+        reached = np.packbits(self.totals == self.support, bitorder="little")
+        self.turns = [*self.turns, reached & ~self.ever][-self.shards :]
+        self.ever, self.recent = reached, np.bitwise_or.reduce(self.turns)
 
-    def add(self, cells: np.ndarray) -> None:
-        """End a turn in which the phrases in these cells (a bit each) reached it."""
-        self.turns = [*self.turns[1 - self.shards :], cells & ~self.ever] if self.shards > 1 else [cells & ~self.ever]
-        self.ever = self.ever | cells
-        self.recent = np.bitwise_or.reduce(self.turns)
+    def __getstate__(self) -> dict:
+        """What tasks need; mostly empty cells travel compressed."""
+        bits = {name: zlib.compress(getattr(self, name), 1) for name in ("ever", "recent")}
+        return {"log_cells": self.log_cells, "support": self.support, **bits}
+
+    def __setstate__(self, state: dict) -> None:
+        self.log_cells, self.support = state["log_cells"], state["support"]
+        self.ever, self.recent = (np.frombuffer(zlib.decompress(state[name]), np.uint8) for name in ("ever", "recent"))
 
     def _held(self, bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        cells = keys >> np.uint64(64 - self.log_cells)
+        cells = self.at(keys)
         return (bits[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-    def counted(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Whether phrases with these parts are in the cycle in which they are counted."""
-        return (
-            self._held(self.ever, first) & self._held(self.ever, last)
-            & (self._held(self.recent, first) | self._held(self.recent, last))
-        )
+    def frequent(self, keys: np.ndarray) -> np.ndarray:
+        return self._held(self.ever, keys)
 
+    def growing(self, keys: np.ndarray) -> np.ndarray:
+        """Whether the phrases one word longer than ``keys``, which start at each
+        word, are in the cycle in which they are counted."""
+        ever, recent = self._held(self.ever, keys), self._held(self.recent, keys)
+        return ever[:-1] & ever[1:] & (recent[:-1] | recent[1:])
 
-def _count(shard: DataFrame, marks: _Marks, with_words: bool, longest: int) -> DataFrame:
-    """Occurrences ``n`` of each counted ``phrase`` of ``size`` words per ``lang``, in
-    parts. The number of all words is the row of size 0."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+Found = tuple[int, np.ndarray, np.ndarray, Words, np.ndarray]
+
+
+def _found(batch: pa.RecordBatch, longest: int, part_bytes: int, wanted: Callable[[list[np.ndarray]], np.ndarray]) -> Iterator[Found]:
+    """The wanted phrases of some texts by size: the positions of their first words, their
+    hashes, all words and the row of each. ``wanted`` gets the hashes up to a size."""
+    langs = batch.column("lang_key").to_numpy().view(np.uint64)
+    for text in text_blocks(batch.column("text"), lower=True):
+        for block, skip in _parts(text, longest - 1, part_bytes):
+            words = block.words(_IN_WORDS)
+            row, keys = words.rows(), _keys(words, langs[block.first_row :][: block.rows], longest)
+            piece = np.cumsum(_BREAKS[block.data], dtype=np.int64)[words.starts]
+            together = (piece[1:] == piece[:-1]) & (row[1:] == row[:-1])
+            whole = np.ones(len(row), bool)
+            for size in range(1, min(longest, len(row)) + 1):
+                if size > 1:
+                    whole = whole[:-1] & together[size - 2 :]
+                at = np.flatnonzero(whole & wanted(keys[:size]))
+                at = at[at + size > skip]
+                yield size, at, keys[size - 1][at], words, row
+
+
+def _tallied(shard: DataFrame, cells: _Cells, with_words: bool, longest: int) -> DataFrame:
+    """What a scan adds to the cells, by slice."""
+    width, part_bytes = SLICE, PART_BYTES
+    kind = cells.totals.dtype
+
+    def wanted(keys: list[np.ndarray]) -> np.ndarray:
+        return cells.growing(keys[-2]) if len(keys) > 1 else np.full(len(keys[0]), with_words)
+
+    def packed(number: int, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"number": [number], "counts": [zlib.compress(counts.astype(kind), 1)]})
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << cells.log_cells, kind)
         for batch in batches:
-            langs = batch.column("lang_key").to_numpy().view(np.uint64)
-            for whole in text_blocks(batch.column("text"), lower=True):
-                for block, skip in _parts(whole, longest - 1, PART_BYTES):
-                    yield from rows(block, skip, langs[block.first_row :][: block.rows], batch.column("lang"))
-
-    def rows(block: TextBlock, skip: int, langs: np.ndarray, names: pa.Array) -> Iterator[pa.RecordBatch]:
-        words = block.words(_IN_WORDS)
-        row, keys = words.rows(), _keys(words, langs, longest)
-        piece = np.cumsum(_BREAKS[block.data], dtype=np.int64)[words.starts]
-        together = (piece[1:] == piece[:-1]) & (row[1:] == row[:-1])
-        whole = np.ones(len(row), bool)
-
-        def batch(size: int, phrase: pa.Array, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([
-                names.take(pa.array(at + block.first_row)), phrase,
-                pa.array(np.full(len(at), size, np.int32)), pa.array(n.astype(np.int64))], ["lang", "phrase", "size", "n"])
-
-        if with_words:
-            held = np.diff(words.first)
-            held[0] -= skip
-            yield batch(0, pa.array([""] * len(held)), np.arange(len(held)), held)
-        for size in range(1, longest + 1):
-            if size > 1:
-                whole = whole[:-1] & together[size - 2 :]
-                wanted = whole & marks.counted(keys[size - 2][:-1], keys[size - 2][1:]) if len(whole) else whole
-            else:
-                wanted = whole if with_words else np.zeros(len(whole), bool)
-            at = np.flatnonzero(wanted)
-            at = at[at + size > skip]
-            if len(at) == 0:
-                continue
-            _, first, n = np.unique(keys[size - 1][at], return_index=True, return_counts=True)
-            at = at[first]
-            spans = at[:, None] + np.arange(size)
-            yield batch(size, _spelled(block.data, words.starts[spans], words.ends[spans]), row[at], n)
-
-    return shard.mapInArrow(count, "lang string, phrase string, size int, n long")
-
-
-def _cells(phrases: DataFrame, longest: int) -> np.ndarray:
-    """The cells of some phrases, a bit each."""
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, _, keys, _, _ in _found(batch, longest, part_bytes, wanted):
+                cell, n = np.unique(cells.at(keys), return_counts=True)
+                counts[cell] = np.minimum(counts[cell] + n, cells.support)
+        for number, part in enumerate(counts.reshape(-1, width)):
+            if part.any():
+                yield packed(number, part)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in groupby(rows_of(batches), itemgetter("number")):
+            total = np.zeros(width, np.int64)
+            for row in rows:
+                total += np.frombuffer(zlib.decompress(row["counts"]), kind)
+            yield packed(number, np.minimum(total, cells.support))
+
+    slices = shard.mapInArrow(tally, "number long, counts binary")
+    return slices.repartition("number").sortWithinPartitions("number").mapInArrow(merge, "number long, counts binary")
+
+
+def _counted(stored: DataFrame, cells: _Cells, longest: int) -> DataFrame:
+    """Occurrences ``n`` of each ``phrase`` of ``size`` words in a frequent cell, in parts,
+    and of all words, as the phrase of size 0."""
+    part_bytes = PART_BYTES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = batch.column("lang_key").to_numpy().view(np.uint64)
-            for block in text_blocks(batch.column("phrase")):
-                words = block.words(_IN_WORDS)
-                keys = _keys(words, langs[block.first_row :][: block.rows], longest)
-                held = np.diff(words.first)
-                for size in range(1, longest + 1):
-                    found = keys[size - 1][words.first[:-1][held == size]] >> np.uint64(64 - LOG_CELLS)
-                    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64) + 1)], ["cell"])
-
-    located = phrases.select(F.xxhash64("lang").alias("lang_key"), "phrase").mapInArrow(locate, "cell long")
-    maps = located.groupBy(F.bitmap_bucket_number("cell").alias("number")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))
-    cells = np.zeros(((1 << LOG_CELLS) // _BITMAP, _BITMAP // 8), np.uint8)
-    for number, bits in maps.toLocalIterator():
-        cells[number - 1] = np.frombuffer(bits, np.uint8)
-    return cells.ravel()
+            for size, at, keys, words, row in _found(batch, longest, part_bytes, lambda keys: cells.frequent(keys[-1])):
+                block = words.block
+                _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                spans = at[first][:, None] + np.arange(size)
+                yield rows(batch, size, _spelled(block.data, words.starts[spans], words.ends[spans]), row[at[first]] + block.first_row, n)
+
+    def rows(batch: pa.RecordBatch, size: int, phrase: pa.Array, row: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            batch.column("lang").take(pa.array(row)), phrase, pa.array(np.full(len(row), size, np.int32)), pa.array(n.astype(np.int64)),
+        ], ["lang", "phrase", "size", "n"])
+
+    return stored.mapInArrow(count, "lang string, phrase string, size int, n long")
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, support: int = 10, shards: int = 3) -> DataFrame:
@@ -181,9 +214,8 @@ def phrase_counts(docs: DataFrame, longest: int = 3, support: int = 10, shards:
     row of size 0 with the number of all words. See :func:`collocations` for what
     words and phrases are."""
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
-    path = f"{checkpoint_dir(spark)}/shards/{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoint_dir(spark)}/shards/{uuid.uuid4().hex}"
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     docs.select(
         lang.alias("lang"), F.xxhash64(lang).alias("lang_key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
@@ -191,20 +223,17 @@ def phrase_counts(docs: DataFrame, longest: int = 3, support: int = 10, shards:
     ).write.partitionBy("shard").parquet(path)
     stored = spark.read.schema("lang string, lang_key long, text string, shard int").parquet(path)
 
-    marks, counts, turn = _Marks(shards), None, 0
-    while True:
-        found = _count(stored.where(F.col("shard") == turn % shards).drop("shard"), marks, turn < shards, longest)
-        found = found.withColumn("since", F.lit(turn)).withColumn("reached", F.lit(None).cast("int"))
-        merged = (counts.union(found) if counts else found).groupBy("lang", "phrase", "size").agg(
-            F.sum("n").alias("n"), F.min("since").alias("since"), F.min("reached").alias("reached"))
-        enough = (F.col("n") >= support) & (F.col("size") > 0)
-        # a phrase that has seen all shards and is still rare will not be needed
-        counts = merged.withColumn("reached", F.coalesce("reached", F.when(enough, turn))).where(
-            enough | (F.col("size") == 0) | (F.col("since") + shards - 1 > turn)).checkpoint()
-        marks.add(_cells(counts.where((F.col("reached") == turn) & (F.col("size") < longest)), longest - 1))
+    size = stored.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    log_cells = min(max((size // BYTES_PER_CELL).bit_length(), LEAST_LOG_CELLS), MOST_LOG_CELLS)
+    cells, turn = _Cells(log_cells, support, shards), 0
+    while turn < shards or cells.recent.any():
+        shard = stored.where(F.col("shard") == turn % shards)
+        cells.add(_tallied(shard, cells, turn < shards, longest).toLocalIterator())
         turn += 1
-        if turn >= shards and not marks.recent.any():
-            return counts.where(enough | (F.col("size") == 0)).select("lang", "phrase", "size", "n")
+    words = F.size(F.filter(F.split("text", r"[ \t.,;:!?\n\x0B\f\r]+"), lambda word: word != "")).cast("long")
+    totals = stored.select("lang", F.lit("").alias("phrase"), F.lit(0).alias("size"), words.alias("n"))
+    counts = _counted(stored, cells, longest).union(totals).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    return counts.where((F.col("n") >= support) | (F.col("size") == 0)).checkpoint()
 
 
 def _inner_phrases(size: int) -> list:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.llm.arrow_rows import batches_of, rows_of
 from tillsight.session import ensure_checkpoint_dir
 
 #: What the last turn so far was; a conversation may end after nothing or an assistant's turn.
@@ -111,20 +112,6 @@ def _marked(turns: DataFrame) -> DataFrame:
         "conv_id", "turn", "role", "identity", "position", F.coalesce(fault, F.lit("")).alias("fault"))
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return chain.from_iterable(batch.to_pylist() for batch in batches)
-
-
-def _batches(rows: Iterator[dict], schema: pa.Schema, size: int = 1_000) -> Iterator[pa.RecordBatch]:
-    held = []
-    for row in rows:
-        held.append(row)
-        if len(held) == size:
-            yield pa.RecordBatch.from_pylist(held, schema)
-            held = []
-    yield pa.RecordBatch.from_pylist(held, schema)
-
-
 def _ways(stretches: DataFrame) -> DataFrame:
     """For each stretch its cheapest edits between the states at its ends, and its unsound pairs."""
     schema = pa.schema([
@@ -145,7 +132,7 @@ def _ways(stretches: DataFrame) -> DataFrame:
         }
 
     return stretches.mapInArrow(
-        lambda batches: _batches(map(search, _rows(batches)), schema),
+        lambda batches: batches_of(map(search, rows_of(batches)), schema),
         "conv_id long, stretch long, opening string, closing string, illegal long, ways array<struct<start int, end int, cost long, edits string>>")
 
 
@@ -178,7 +165,7 @@ def _plans(ways: DataFrame) -> DataFrame:
         return {"conv_id": conversation[0], "illegal": illegal, "cost": cost, "audit": audit, "parts": listed[::-1]}
 
     return ways.repartition("conv_id").sortWithinPartitions("conv_id", "stretch").mapInArrow(
-        lambda batches: _batches(map(join, groupby(_rows(batches), itemgetter("conv_id"))), schema),
+        lambda batches: batches_of(map(join, groupby(rows_of(batches), itemgetter("conv_id"))), schema),
         "conv_id long, illegal long, cost long, audit string, parts array<struct<stretch long, start int, length int>>")
 
 
@@ -201,7 +188,7 @@ def _written(stretches: DataFrame, plans: DataFrame) -> DataFrame:
     parts = plans.select("audit", "parts", F.posexplode("parts").alias("number", "part")).select(
         "part.stretch", "part.start", F.substring("audit", before + 1, F.col("part.length")).alias("edits"))
     return stretches.join(parts, "stretch").mapInArrow(
-        lambda batches: _batches(chain.from_iterable(map(write, _rows(batches))), schema),
+        lambda batches: batches_of(chain.from_iterable(map(write, rows_of(batches))), schema),
         "conv_id long, stretch long, place int, role string, identity string")
 
 
@@ -252,14 +239,14 @@ def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def hashed() -> Iterator[dict]:
-            for conv_id, rows in groupby(_rows(batches), itemgetter("conv_id")):
+            for conv_id, rows in groupby(rows_of(batches), itemgetter("conv_id")):
                 whole, gap = hashlib.sha256(), ""
                 for row in rows:
                     whole.update(f"{gap}{row['role']}:{row['text']}".encode())
                     gap = "\n"
                 yield {"id": conv_id, "repaired_sha256": whole.hexdigest()}
 
-        yield from _batches(hashed(), pa.schema([("id", pa.int64()), ("repaired_sha256", pa.string())]))
+        yield from batches_of(hashed(), pa.schema([("id", pa.int64()), ("repaired_sha256", pa.string())]))
 
     hashes = repaired.repartition("conv_id").sortWithinPartitions("conv_id", "stretch", "place").mapInArrow(
         digest, "id long, repaired_sha256 string")
