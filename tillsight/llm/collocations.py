@@ -29,11 +29,11 @@ from tillsight.llm.text_arrays import TextBlock, Words, mix, text_blocks
 from tillsight.session import ensure_checkpoint_dir
 
 #: A long text is counted in parts of this many bytes.
-PART_BYTES = 1 << 21
+PART_BYTES = 1 << 22
 #: There is a cell for so many bytes of text, within these bounds: a task holds a byte or
 #: two for each. With more text, more rare phrases are counted exactly as well.
 BYTES_PER_CELL, LEAST_LOG_CELLS, MOST_LOG_CELLS = 16, 16, 28
-SLICE = 1 << 16
+SLICE, MERGE_TASKS = 1 << 16, 8
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 _BREAKS = np.zeros(256, bool)
@@ -137,14 +137,16 @@ Found = tuple[int, np.ndarray, np.ndarray, Words, np.ndarray]
 
 def _found(batch: pa.RecordBatch, longest: int, part_bytes: int, wanted: Callable[[list[np.ndarray]], np.ndarray]) -> Iterator[Found]:
     """The wanted phrases of some texts by size: the positions of their first words, their
-    hashes, all words and the row of each. ``wanted`` gets the hashes up to a size."""
+    hashes, all words and the row of each. ``wanted`` gets the hashes up to a size. With
+    size 0 come all words."""
     langs = batch.column("lang_key").to_numpy().view(np.uint64)
-    for text in text_blocks(batch.column("text"), lower=True):
+    for text in text_blocks(batch.column("text"), lower=True, block_bytes=part_bytes):
         for block, skip in _parts(text, longest - 1, part_bytes):
             words = block.words(_IN_WORDS)
             row, keys = words.rows(), _keys(words, langs[block.first_row :][: block.rows], longest)
             piece = np.cumsum(_BREAKS[block.data], dtype=np.int64)[words.starts]
             together = (piece[1:] == piece[:-1]) & (row[1:] == row[:-1])
+            yield 0, np.arange(skip, len(row)), keys[0][skip:], words, row
             whole = np.ones(len(row), bool)
             for size in range(1, min(longest, len(row)) + 1):
                 if size > 1:
@@ -168,7 +170,9 @@ def _tallied(shard: DataFrame, cells: _Cells, with_words: bool, longest: int) ->
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << cells.log_cells, kind)
         for batch in batches:
-            for _, _, keys, _, _ in _found(batch, longest, part_bytes, wanted):
+            for size, _, keys, _, _ in _found(batch, longest, part_bytes, wanted):
+                if size == 0:
+                    continue
                 cell, n = np.unique(cells.at(keys), return_counts=True)
                 counts[cell] = np.minimum(counts[cell] + n, cells.support)
         for number, part in enumerate(counts.reshape(-1, width)):
@@ -183,7 +187,8 @@ def _tallied(shard: DataFrame, cells: _Cells, with_words: bool, longest: int) ->
             yield packed(number, np.minimum(total, cells.support))
 
     slices = shard.mapInArrow(tally, "number long, counts binary")
-    return slices.repartition("number").sortWithinPartitions("number").mapInArrow(merge, "number long, counts binary")
+    # the cells are few, however long the texts are
+    return slices.repartition("number").coalesce(MERGE_TASKS).sortWithinPartitions("number").mapInArrow(merge, "number long, counts binary")
 
 
 def _counted(stored: DataFrame, cells: _Cells, longest: int) -> DataFrame:
@@ -195,6 +200,10 @@ def _counted(stored: DataFrame, cells: _Cells, longest: int) -> DataFrame:
         for batch in batches:
             for size, at, keys, words, row in _found(batch, longest, part_bytes, lambda keys: cells.frequent(keys[-1])):
                 block = words.block
+                if size == 0:
+                    texts, n = np.unique(row[at], return_counts=True)
+                    yield rows(batch, 0, pa.array([""] * len(n), pa.string()), texts + block.first_row, n)
+                    continue
                 _, first, n = np.unique(keys, return_index=True, return_counts=True)
                 spans = at[first][:, None] + np.arange(size)
                 yield rows(batch, size, _spelled(block.data, words.starts[spans], words.ends[spans]), row[at[first]] + block.first_row, n)
@@ -219,20 +228,19 @@ def phrase_counts(docs: DataFrame, longest: int = 3, support: int = 10, shards:
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     docs.select(
         lang.alias("lang"), F.xxhash64(lang).alias("lang_key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-        (F.monotonically_increasing_id() % shards).cast("int").alias("shard"),
+        (F.spark_partition_id() % shards).alias("shard"),
     ).write.partitionBy("shard").parquet(path)
     stored = spark.read.schema("lang string, lang_key long, text string, shard int").parquet(path)
 
     size = stored.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     log_cells = min(max((size // BYTES_PER_CELL).bit_length(), LEAST_LOG_CELLS), MOST_LOG_CELLS)
     cells, turn = _Cells(log_cells, support, shards), 0
-    while turn < shards or cells.recent.any():
+    # each length starts at most one cycle after the one before
+    while turn < shards or turn < longest * shards and cells.recent.any():
         shard = stored.where(F.col("shard") == turn % shards)
         cells.add(_tallied(shard, cells, turn < shards, longest).toLocalIterator())
         turn += 1
-    words = F.size(F.filter(F.split("text", r"[ \t.,;:!?\n\x0B\f\r]+"), lambda word: word != "")).cast("long")
-    totals = stored.select("lang", F.lit("").alias("phrase"), F.lit(0).alias("size"), words.alias("n"))
-    counts = _counted(stored, cells, longest).union(totals).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    counts = _counted(stored, cells, longest).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
     return counts.where((F.col("n") >= support) | (F.col("size") == 0)).checkpoint()
 
 
