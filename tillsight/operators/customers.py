@@ -9,7 +9,7 @@ customers use the bucketed global rank instead of a single-partition window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import month_start, quartile_bucket, whole_days_between
@@ -33,6 +33,28 @@ def customer_measures(lines: DataFrame) -> DataFrame:
     )
 
 
+def rfm_segment(rs: Column, fs: Column, ms: Column) -> Column:
+    """The named segment of recency, frequency and monetary scores, first that holds."""
+    return (
+        F.when((rs == 4) & (fs == 4) & (ms == 4), "Champions")
+        .when((rs >= 3) & (fs >= 3) & (ms >= 3), "Loyal")
+        .when((rs >= 4) & (fs <= 2), "New")
+        .when((rs <= 2) & (fs >= 3), "At-Risk")
+        .when((rs <= 2) & (fs <= 2) & (ms >= 3), "Big Spenders Lost")
+        .when(rs <= 1, "Lost")
+        .otherwise("Average")
+    )
+
+
+def churn_probability(days: Column, window_days: int = 60) -> Column:
+    """Logistic in the days since the last order, one half at ``window_days`` (3 dp)."""
+    return F.round(1.0 / (1.0 + F.exp(-(6.0 / window_days) * (days - window_days))), 3)
+
+
+def churn_tier(p: Column) -> Column:
+    return F.when(p >= 0.8, "Churned").when(p >= 0.5, "At-Risk").when(p >= 0.2, "Cooling").otherwise("Active")
+
+
 def rfm(lines: DataFrame) -> DataFrame:
     """Recency/frequency/monetary quartile scores and a named segment per
     customer.
@@ -62,19 +84,10 @@ def rfm(lines: DataFrame) -> DataFrame:
         r.cast("int").alias("r_score"), f.alias("f_score"), m.alias("m_score"),
     )
     rs, fs, ms = F.col("r_score"), F.col("f_score"), F.col("m_score")
-    segment = (
-        F.when((rs == 4) & (fs == 4) & (ms == 4), "Champions")
-        .when((rs >= 3) & (fs >= 3) & (ms >= 3), "Loyal")
-        .when((rs >= 4) & (fs <= 2), "New")
-        .when((rs <= 2) & (fs >= 3), "At-Risk")
-        .when((rs <= 2) & (fs <= 2) & (ms >= 3), "Big Spenders Lost")
-        .when(rs <= 1, "Lost")
-        .otherwise("Average")
-    )
     return scored.select(
         "customer", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
         (rs * 100 + fs * 10 + ms).cast("int").alias("rfm_score"),
-        segment.alias("segment"),
+        rfm_segment(rs, fs, ms).alias("segment"),
     )
 
 
@@ -93,12 +106,8 @@ def churn_scores(lines: DataFrame, window_days: int = 60) -> DataFrame:
     last = usable.groupBy(F.col("customer_id").alias("customer")).agg(F.max("order_date").alias("last_seen"))
     snapshot = last.select(F.max("last_seen")).scalar()
     days = whole_days_between(snapshot, F.col("last_seen"))
-    steep = 6.0 / window_days
-    prob = F.round(1.0 / (1.0 + F.exp(-steep * (days - window_days))), 3)
-    scored = last.select("customer", "last_seen", days.alias("days_since"), prob.alias("churn_prob"))
-    p = F.col("churn_prob")
-    risk = F.when(p >= 0.8, "Churned").when(p >= 0.5, "At-Risk").when(p >= 0.2, "Cooling").otherwise("Active")
-    return scored.withColumn("risk", risk)
+    scored = last.select("customer", "last_seen", days.alias("days_since"), churn_probability(days, window_days).alias("churn_prob"))
+    return scored.withColumn("risk", churn_tier(F.col("churn_prob")))
 
 
 def churn_tier_counts(scores: DataFrame) -> DataFrame:

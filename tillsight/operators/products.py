@@ -8,7 +8,7 @@ single shuffle of the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import utc_day
@@ -16,6 +16,15 @@ from tillsight.functions.columns import utc_day
 QUADRANTS = ["Star", "Cash Cow", "Question Mark", "Dog"]
 
 
+def quadrant(hi: Column, growing: Column) -> Column:
+    return F.when(hi & growing, "Star").when(hi, "Cash Cow").when(growing, "Question Mark").otherwise("Dog")
+
+
+def revenue_growth(recent: Column, older: Column) -> Column:
+    """Relative growth (3 dp), 0 for what had no older revenue."""
+    return F.when(older == 0, F.lit(0.0)).otherwise(F.round((recent - older) / older, 3))
+
+
 def product_quadrants(lines: DataFrame, growth_at: float = 0.05) -> DataFrame:
     """Star / Cash Cow / Question Mark / Dog per product.
 
@@ -37,19 +46,13 @@ def product_quadrants(lines: DataFrame, growth_at: float = 0.05) -> DataFrame:
     )
     total = per_product.select(F.sum("revenue")).scalar()
     median = per_product.select(F.median("revenue")).scalar()
-    growth = F.when(F.col("older_revenue") == 0, F.lit(0.0)).otherwise(
-        F.round((F.col("recent_revenue") - F.col("older_revenue")) / F.col("older_revenue"), 3)
-    )
     hi = F.col("revenue") >= median
     growing = F.col("growth") > growth_at
     return per_product.select(
         "product", "revenue", "recent_revenue", "older_revenue",
         F.round(F.try_divide(F.col("revenue"), total), 4).alias("share"),
-        growth.alias("growth"),
-    ).withColumn(
-        "quadrant",
-        F.when(hi & growing, "Star").when(hi, "Cash Cow").when(growing, "Question Mark").otherwise("Dog"),
-    )
+        revenue_growth(F.col("recent_revenue"), F.col("older_revenue")).alias("growth"),
+    ).withColumn("quadrant", quadrant(hi, growing))
 
 
 def quadrant_counts(quadrants: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.functions.persist import materialize
-from tillsight.operators import ingest
+from tillsight.operators import ingest, order_uploads
 from tillsight.plans.common import table
 from tillsight.session import checkpoint_dir
 
@@ -35,3 +36,44 @@ def upload_column_roles(spark: SparkSession, base: str) -> DataFrame:
 def upload_dataset_kind(spark: SparkSession, base: str) -> DataFrame:
     """Kind and confidence of each uploaded file."""
     return ingest.dataset_kind(ingest.upload_headers(table(spark, base, "upload_lines")))
+
+
+def _order_uploads(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The order rows of all uploads and the roles that each misses."""
+    lines = table(spark, base, "upload_lines")
+    headers, _ = materialize(ingest.upload_headers(lines))
+    roles = order_uploads.role_columns(headers)
+    return order_uploads.order_rows(lines, headers, roles), order_uploads.missing_roles(roles)
+
+
+def _note_beside(notes: DataFrame, name: str, path: str | None) -> None:
+    """Write what a job leaves out to ``path``, or to a new folder below the checkpoints."""
+    notes.write.parquet(path or f"{checkpoint_dir(notes.sparkSession)}/{name}/{uuid.uuid4().hex}")
+
+
+def uploaded_order_lines(spark: SparkSession, base: str, rejected_path: str | None = None) -> DataFrame:
+    """All uploaded order files as one typed table, whatever their headers are called.
+
+    Uploads without a date or an amount give no rows; they are written to
+    ``rejected_path`` with the roles they miss."""
+    rows, missing = _order_uploads(spark, base)
+    _note_beside(order_uploads.rejected(missing), "rejected_uploads", rejected_path)
+    return order_uploads.accepted(rows, missing)
+
+
+def upload_tool_readiness(spark: SparkSession, base: str) -> DataFrame:
+    """Which analysis tools can run on each uploaded file, and what keeps the others from it."""
+    return order_uploads.tool_readiness(*_order_uploads(spark, base))
+
+
+def uploaded_orders_report(spark: SparkSession, base: str, skipped_path: str | None = None) -> DataFrame:
+    """Weekly revenue, best products and customers, segments, churn, quadrants and price
+    elasticity of every uploaded file.
+
+    Tools that could not run on a file are written to ``skipped_path`` with the reason."""
+    rows, missing = _order_uploads(spark, base)
+    rows, _ = materialize(order_uploads.accepted(rows, missing))
+    blocked = order_uploads.tool_readiness(rows, missing).where("status = 'blocked'").where(F.col("tool").isin(*order_uploads.TOOLS))
+    _note_beside(blocked.select(
+        "upload_id", "tool", F.concat(F.lit("no column for "), F.array_join("missing_roles", ", ")).alias("reason")), "skipped_tools", skipped_path)
+    return order_uploads.run_tools(rows)
