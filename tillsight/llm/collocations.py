@@ -240,7 +240,9 @@ def phrase_counts(docs: DataFrame, longest: int = 3, support: int = 10, shards:
         shard = stored.where(F.col("shard") == turn % shards)
         cells.add(_tallied(shard, cells, turn < shards, longest).toLocalIterator())
         turn += 1
-    counts = _counted(stored, cells, longest).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    # large partitions combine more of their phrases before the shuffle
+    large = stored.coalesce(max(spark.sparkContext.defaultParallelism, size >> 28))
+    counts = _counted(large, cells, longest).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
     return counts.where((F.col("n") >= support) | (F.col("size") == 0)).checkpoint()
 
 
