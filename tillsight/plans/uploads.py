@@ -11,6 +11,7 @@ from tillsight.functions.persist import materialize
 from tillsight.operators import ingest, order_uploads
 from tillsight.plans.common import table
 from tillsight.session import checkpoint_dir
+from tillsight.sources import typed_tables
 
 
 def ingest_uploads(spark: SparkSession, base: str, typed_path: str | None = None) -> DataFrame:
@@ -38,6 +39,22 @@ def upload_dataset_kind(spark: SparkSession, base: str) -> DataFrame:
     return ingest.dataset_kind(ingest.upload_headers(table(spark, base, "upload_lines")))
 
 
+def typed_upload_table(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write every upload as a table of its own below ``path``, with a typed column per
+    header, and read the rows of all of them back."""
+    lines = table(spark, base, "upload_lines")
+    headers, _ = materialize(ingest.upload_headers(lines))
+    cells, counts = ingest.upload_cells(lines, headers)
+    types = ingest.infer_types(cells, headers, counts)
+    rows = ingest.typed_rows(ingest.data_lines(lines, headers), types).withColumnRenamed("upload_id", "table_id")
+    typed_tables.register(spark)
+    path = path or f"{checkpoint_dir(spark)}/upload_tables/{uuid.uuid4().hex}"
+    # a long file is shared by several tasks
+    rows = rows.repartitionByRange("table_id", "line_no").sortWithinPartitions("table_id", "line_no")
+    rows.write.format("typed_tables").mode("append").save(path)
+    return spark.read.format("typed_tables").load(path).withColumnRenamed("table_id", "upload_id")
+
+
 def _order_uploads(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """The order rows of all uploads and the roles that each misses."""
     lines = table(spark, base, "upload_lines")
