@@ -1,39 +1,32 @@
-import datetime as dt
-
 from tests.oracle import duck, duck_rows, spark_rows
-from tillsight.operators import customers, leaders, products, quality, trend
+from tillsight.operators import quality
 from tillsight.plans import operations
-from tillsight.sources.tables import ORDER_LINES
 
 
-def _mini(spark):
-    # made-up order lines: four lines, two customers, two products, one week
-    t = dt.datetime(2026, 1, 5, 10)
-    rows = [
-        (1, "O-1", 1, "C1", "P1", t, 2, 10.0, 0.0, 20.0, "East", "web", t),
-        (2, "O-1", 2, "C1", "P2", t, 1, 5.0, 0.0, 5.0, "East", "web", t),
-        (3, "O-2", 1, "C2", "P1", t + dt.timedelta(days=1), 1, 10.0, 0.0, 10.0, "West", "store", t),
-        (4, "O-3", 1, "C2", "P1", t + dt.timedelta(days=2), 3, 10.0, 0.0, 30.0, "West", "store", t),
-    ]
-    return spark.createDataFrame(rows, ORDER_LINES)
+def test_result_flags(spark):
+    # figures made up so that each flag applies once
+    made_up = {
+        "none": ([], "amounts", {"empty"}),
+        "one": ([5.0], "amounts", {"alone"}),
+        "weeks": ([1.0, 9.0, 4.0], "series", {"short"}),
+        "long": ([float(i) for i in range(9)], "series", set()),
+        "giant": ([1.0, 990.0], "counts", {"one_sided"}),
+        "few": ([10.0, 20.0], "counts", {"uncertain"}),
+        "flat": ([-1.5, -1.5, -1.501], "rates", {"level"}),
+        "returns": ([-5.0, 5.0], "amounts", set()),
+        "fine": ([300.0, 500.0], "counts", set()),
+    }
+    results = [
+        quality.Result(tool, spark.createDataFrame([(v,) for v in values], "figure double"), "figure", kind)
+        for tool, (values, kind, _) in made_up.items()]
+    flags = spark_rows(quality.result_flags(results))
+    assert {(f["tool"], f["flag"]) for f in flags} == {(tool, flag) for tool, (_, _, wanted) in made_up.items() for flag in wanted}
+    assert all(f["message"].endswith(".") for f in flags)
 
 
-def test_degenerate_flags_on_thin_data(spark):
-    lines = _mini(spark)
-    catalog = spark.createDataFrame([("P1", "Lamp")], "product_id string, product_name string")
-    shoppers = spark.createDataFrame([("C1", "Ann")], "customer_id string, customer_name string")
-    flags = spark_rows(quality.degenerate_flags(
-        trend.revenue_trend(lines), leaders.top_products(lines, catalog), leaders.top_customers(lines, shoppers),
-        customers.rfm_segment_counts(customers.rfm(lines)), products.quadrant_counts(products.product_quadrants(lines)),
-        products.market_basket(lines), products.price_elasticity(lines),
-        customers.churn_tier_counts(customers.churn_scores(lines)), customers.cohort_retention(lines), 2,
-    ))
-    got = {(f["tool"], f["flag"]) for f in flags}
-    assert {("revenue_by_period", "few_periods"), ("top_products", "few_products"),
-            ("segment_customers", "few_customers"), ("product_quadrants", "few_products"),
-            ("co_purchases", "no_pairs"), ("price_elasticity", "no_fit"),
-            ("churn_risk", "all_active"), ("cohort_retention", "single_month")} <= got
-    assert all(f["message"] for f in flags)
+def test_flags_of_the_order_analyses(spark, root):
+    flags = spark_rows(operations.degenerate_result_flags(spark, f"{root}/sf0.001"))
+    assert all(set(f) == {"tool", "flag", "message"} for f in flags)
 
 
 def test_operations_pass_invariants(spark, root):

@@ -40,8 +40,8 @@ def eda_report(
     n_cols = len(lines.columns)
     num = _rows(
         numeric, "numeric", F.col("column"),
-        F.format_string("'%s' ranges from %,.2f to %,.2f with a median of %,.2f (mean %,.2f, std %,.2f, skew %.2f).",
-                        "column", "min", "max", "median", "mean", "std", "skew"),
+        F.format_string("Half of all values in '%s' lie between %,.2f and %,.2f; the smallest is %,.2f, the largest %,.2f.",
+                        "column", "p25", "p75", "min", "max"),
         ["column"],
     )
     cat = _rows(

@@ -104,20 +104,18 @@ def degenerate_result_flags(spark: SparkSession, base: str) -> DataFrame:
     from tillsight.operators import customers, leaders, products, trend
 
     lines = shared_order_lines(spark, base)
-    catalog = table(spark, base, "product_catalog")
-    n_products = lines.select(F.countDistinct("product_id")).scalar()
-    return quality.degenerate_flags(
-        trend.revenue_trend(lines),
-        leaders.top_products(lines, catalog),
-        leaders.top_customers(lines, table(spark, base, "shoppers")),
-        customers.rfm_segment_counts(customers.rfm(lines)),
-        products.quadrant_counts(products.product_quadrants(lines)),
-        products.market_basket(lines),
-        products.price_elasticity(lines),
-        customers.churn_tier_counts(customers.churn_scores(lines)),
-        customers.cohort_retention(lines),
-        n_products,
-    )
+    Result = quality.Result
+    return quality.result_flags([
+        Result("revenue_by_period", trend.revenue_trend(lines), "revenue", "series"),
+        Result("top_products", leaders.top_products(lines, table(spark, base, "product_catalog")), "revenue"),
+        Result("top_customers", leaders.top_customers(lines, table(spark, base, "shoppers")), "revenue"),
+        Result("segment_customers", customers.rfm_segment_counts(customers.rfm(lines)), "customers", "counts"),
+        Result("product_quadrants", products.quadrant_counts(products.product_quadrants(lines)), "products", "counts"),
+        Result("co_purchases", products.market_basket(lines), "lift", "rates"),
+        Result("price_elasticity", products.price_elasticity(lines), "elasticity", "rates"),
+        Result("churn_risk", customers.churn_tier_counts(customers.churn_scores(lines)), "customers", "counts"),
+        Result("cohort_retention", customers.cohort_retention(lines).where("offset > 0"), "retention", "rates"),
+    ])
 
 
 _DETECT_CTE = """lg AS (SELECT seq, ts, region, product_id, orders AS o, inventory AS i, revenue AS r, 'orders' AS metric, CAST(orders AS DOUBLE) AS value FROM live_ops
