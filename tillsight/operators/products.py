@@ -160,6 +160,53 @@ def market_basket(lines: DataFrame, top_n: int = 20, min_baskets: int = 5) -> Da
     ).limit(top_n)
 
 
+def stock_cover(stock: DataFrame) -> DataFrame:
+    """Add ``days_to_stockout`` (1 dp) and a ``risk`` tier to ``on_hand`` and ``daily_demand``."""
+    on_hand, dd = F.col("on_hand"), F.col("daily_demand")
+    days = F.when(on_hand.isNull() | dd.isNull() | (dd == 0), F.lit(None).cast("double")).otherwise(
+        F.round(on_hand / dd, 1)
+    )
+    risk = (
+        F.when(on_hand.isNull() | dd.isNull(), "Unknown")
+        .when((dd == 0) & (on_hand > 0), "OK")
+        .when((dd == 0) & (on_hand < 0), "Critical")
+        .when(dd == 0, "Unknown")
+        .when(F.col("days_to_stockout") <= 7, "Critical")
+        .when(F.col("days_to_stockout") <= 21, "Warning")
+        .otherwise("OK")
+    )
+    return stock.withColumn("days_to_stockout", days).withColumn("risk", risk)
+
+
+def revenue_change_drivers(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What made each month's revenue differ from the month before, per category.
+
+    A product sold in both months changed by ``volume_effect`` (more or fewer units at
+    last month's price) and ``price_effect``; one sold in only one of them counts as
+    ``range_effect``. The three add up to the change. Each month of a product is also
+    written as the past of the next one, so both meet in one aggregation."""
+    usable = lines.where(F.col("order_date").isNotNull() & F.col("amount").isNotNull())
+    monthly = usable.groupBy("product_id", F.trunc(utc_day("order_date"), "month").alias("month")).agg(
+        F.sum("amount").alias("r"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("q"))
+    zero = F.lit(0.0)
+    past = monthly.select("product_id", F.add_months("month", 1).alias("month"), zero.alias("r"), zero.alias("q"),
+                          F.col("r").alias("r0"), F.col("q").alias("q0"))
+    ends = monthly.agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    both = monthly.withColumn("r0", zero).withColumn("q0", zero).unionByName(past).groupBy("product_id", "month").agg(
+        *(F.sum(c).alias(c) for c in ("r", "q", "r0", "q0")))
+    both = both.join(F.broadcast(ends), (F.col("month") > F.col("first")) & (F.col("month") <= F.col("last")))
+    r, q, r0, q0 = map(F.col, ("r", "q", "r0", "q0"))
+    lasting = (q > 0) & (q0 > 0)
+    effects = both.select(
+        "product_id", "month", "r", "r0",
+        F.when(lasting, (q - q0) * r0 / q0).otherwise(zero).alias("volume"),
+        F.when(lasting, (r / q - r0 / q0) * q).otherwise(zero).alias("price"),
+        F.when(lasting, zero).otherwise(r - r0).alias("range"))
+    return effects.join(catalog.select("product_id", "category"), "product_id", "left").groupBy("month", "category").agg(
+        F.sum("r").alias("revenue"), F.sum("r0").alias("previous_revenue"), F.sum("volume").alias("volume_effect"),
+        F.sum("price").alias("price_effect"), F.sum("range").alias("range_effect"))
+
+
 def stockout_horizon(lines: DataFrame, catalog: DataFrame, lookback_days: int = 14) -> DataFrame:
     """Days of stock left per product: catalog on-hand over recent daily demand.
 
@@ -176,22 +223,25 @@ def stockout_horizon(lines: DataFrame, catalog: DataFrame, lookback_days: int =
     demand = daily.groupBy("product_id").agg(F.avg("q").alias("daily_demand"))
     stock = catalog.select("product_id", "on_hand")
     joined = stock.join(demand, "product_id", "full")
-    on_hand, dd = F.col("on_hand"), F.col("daily_demand")
-    days = F.when(on_hand.isNull() | dd.isNull() | (dd == 0), F.lit(None).cast("double")).otherwise(
-        F.round(on_hand / dd, 1)
-    )
-    risk = (
-        F.when(on_hand.isNull() | dd.isNull(), "Unknown")
-        .when((dd == 0) & (on_hand > 0), "OK")
-        .when((dd == 0) & (on_hand < 0), "Critical")
-        .when(dd == 0, "Unknown")
-        .when(F.col("days_to_stockout") <= 7, "Critical")
-        .when(F.col("days_to_stockout") <= 21, "Warning")
-        .otherwise("OK")
-    )
-    return joined.select(
-        F.col("product_id").alias("product"), "on_hand", "daily_demand", days.alias("days_to_stockout")
-    ).withColumn("risk", risk)
+    return stock_cover(joined.select(F.col("product_id").alias("product"), "on_hand", "daily_demand"))
+
+
+def reorder_calendar(cover: DataFrame, catalog: DataFrame, today: Column) -> DataFrame:
+    """The week in which each product close to running out has to be ordered.
+
+    ``order_by`` is the last day on which an order still arrives in time. What should
+    have been ordered before ``today`` is ``late``. The calendar begins with the Monday
+    after today; what is due before, or has no known lead time, falls into that week."""
+    short = cover.where(F.col("risk").isin("Critical", "Warning"))
+    leads = catalog.select(F.col("product_id").alias("product"), F.col("supplier_lead_days").alias("lead_days"))
+    days = F.floor(F.greatest(F.coalesce("days_to_stockout", F.lit(0.0)), F.lit(0.0))).cast("int")
+    due = short.join(leads, "product", "left").withColumn("today", today).withColumn(
+        "order_by", F.date_add("today", days - F.col("lead_days")))
+    week = F.next_day(F.date_sub("order_by", 7), "MON")
+    return due.select(
+        "product", F.concat(F.when(F.col("risk") == "Critical", "reorder_").otherwise("plan_reorder_"), "product").alias("bandit_arm"),
+        "days_to_stockout", "lead_days", "order_by", (F.col("order_by") < F.col("today")).alias("late"),
+        F.greatest(week, F.next_day("today", "MON")).alias("week_start"))
 
 
 def product_rank_by_revenue(quadrants: DataFrame) -> DataFrame:
