@@ -32,8 +32,11 @@ def _matching(docs: DataFrame, found: DataFrame) -> F.Column:
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects. Without labels of both
+    kinds there is nothing to judge by, and all stay."""
     model = fit_quality(docs, read_corpus(spark, base, "labels").where(~held_out()))
+    if not len(model.weights):
+        return docs
     rejected = score_quality(docs, model).where(F.col("score") < LEAST_QUALITY)
     return docs.join(rejected, _matching(docs, rejected), "left_anti")
 
