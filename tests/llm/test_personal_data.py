@@ -27,6 +27,12 @@ def _plain(text):
                   for m in re.finditer(pattern, text or "") if check(m))
 
 
+def test_domains_of_any_length(spark):
+    address = "made.up@a" + ".b" * 20_000
+    found = find_personal_data(spark.createDataFrame([(1, f"to {address}, now")], "doc_id long, text string")).first().found
+    assert [(s.kind, s.start, s.stop) for s in found] == [("email", 3, 3 + len(address))]
+
+
 def test_matches_plain_regular_expressions(spark):
     """The numbers and addresses are made up for the test."""
     rng = random.Random(2)

@@ -52,6 +52,13 @@ def test_private_keys_with_their_body(spark):
     assert found == [[whole, whole], [(begin + body).rstrip()], [f"{begin} {begin}\nabc{end}"]]
 
 
+def test_a_key_header_in_prose_takes_no_prose(spark):
+    header = "-----BEGIN PRIVATE KEY-----"
+    texts = [f"A key file begins with {header} and then has its body.", f"{header}\nis its first line. More follows."]
+    rows = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [[s.match for s in r.found] for r in rows] == [[header], [header]]
+
+
 def test_queries_hold_for_every_match():
     queries = {rule.kind: trigram_query(rule.pattern) for rule in RULES}
     assert queries["hex"] == []

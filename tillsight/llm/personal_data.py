@@ -54,7 +54,7 @@ _LABEL = "[A-Za-z0-9-]"
 #: Every pattern starts only where a run of its characters starts (or the last match ended), so no
 #: text is scanned more than once. Card numbers are whole runs of digits with single separators.
 DETECTORS = (
-    Detector("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}++(?:\.{_LABEL}++){{1,1000}}+",
+    Detector("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}++(?:\.{_LABEL}++)++",
              lambda m: F.lit(True), 0.9, "mail|contact|kontakt|correo|courriel"),
     Detector("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
              lambda m: F.forall(F.split(m, r"\."), lambda part: F.coalesce(part.try_cast("long"), F.lit(999)) <= 255),

@@ -28,10 +28,10 @@ RULES = (
         "assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", r"[0-9a-f]{16,}"),
-    # to the END line or, in a text cut off before it, to the last character that can belong to a key
+    # to the END line or, in a text cut off before it, over the lines that can belong to a key
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:[\s\S]*?-----END [A-Z ]{0,40}PRIVATE KEY-----|[\s\S]*[A-Za-z0-9+/=])?"),
+        r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:[\s\S]*?-----END [A-Z ]{0,40}PRIVATE KEY-----|(?:\s*\n[A-Za-z0-9-]+: [^\n]*){0,9}[A-Za-z0-9+/=\r\n\\]{15,}[A-Za-z0-9+/=])?"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     SecretRule("hosting_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
