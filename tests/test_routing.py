@@ -25,6 +25,8 @@ QUESTIONS = {
     "Forecast demand for the next 14 days": {"forecast_revenue": {"n": "14"}},
     "Segment my customers and show churn": {"churn_risk": {}, "segment_customers": {}},
     "Any anomalies in the north region?": {"detect_anomalies": {}},
+    "Forecast revenue for 2025": {"forecast_revenue": {}},
+    "Top customers in 2024?": {"top_customers": {}},
     "hello there": {"describe_columns": {}},
     "": {"describe_columns": {}},
 }

@@ -50,6 +50,12 @@ def test_latin1_and_json_shapes(spark, folder):
     obj = folder / "wrapped.json"
     obj.write_text(json.dumps({"meta": {"n": 2}, "rows": [{"a": 1}, {"a": 2}]}))
     assert sorted(r["a"] for r in files.read_any(spark, str(obj)).collect()) == [1, 2]
+    named = folder / "lines.json"
+    named.write_text("".join(json.dumps({"a": i}) + "\n" for i in range(3)))
+    assert files.read_any(spark, str(named)).count() == 3
+    several = folder / "several.json"
+    several.write_text(json.dumps({"rows": [{"a": 1}, {"a": 2}], "errors": [{"b": 1}]}, indent=1))
+    assert files.read_any(spark, str(several)).columns == ["a"]
     lines = folder / "rows.jsonl"
     lines.write_text('{"a": 1, "s": {"x": 5}}\n{"a": 2, "s": {"x": 6}}\n')
     out = files.read_any(spark, str(lines))

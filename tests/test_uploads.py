@@ -128,6 +128,7 @@ def test_made_up_files(spark):
         1: ["Order No;Order Date;Item;Sales Region;Total", "10d;2025-01-01 10:00:00;a;n;$1", "5f;2025-01-02T11:30:00Z;b;s;$2", "short"],
         2: ["client,day,revenue"],
         3: ["sku|stock", "a|3"],
+        4: ["A;A 2;a;a", "1;2;3;4"],
     }
     rows = [(i, "u", f"{i}.csv", None, n + 1, line) for i, lines in files.items() for n, line in enumerate(lines)]
     lines = spark.createDataFrame(
@@ -136,11 +137,12 @@ def test_made_up_files(spark):
     cells, counts = ingest.upload_cells(lines, headers)
     types = {(r.upload_id, r.column_name): (r.logical_type, r.data_lines) for r in ingest.infer_types(cells, headers, counts).collect()}
     assert types[1, "order_no"][0] == "text" and types[1, "order_date"][0] == "datetime" and types[1, "total"] == ("currency", 2)
-    assert types[2, "client"][1] == 0 and len(types) == 10
+    assert types[2, "client"][1] == 0 and len(types) == 14
+    assert {name for upload, name in types if upload == 4} == {"a", "a_2", "a_3", "a_4"}
     assert {r.upload_id: r.dropped_lines for r in counts.collect()}[1] == 1
     roles = {(r.upload_id, r.role): r.column_name for r in ingest.column_roles(headers).collect()}
     assert roles == {
         (1, "date"): "order_date", (1, "product"): "item", (1, "region"): "sales_region", (1, "amount"): "total",
         (2, "customer"): "client", (2, "date"): "day", (2, "amount"): "revenue", (3, "product"): "sku"}
     kinds = {r.upload_id: r.kind for r in ingest.dataset_kind(headers).collect()}
-    assert kinds == {1: "sales", 2: "sales", 3: "inventory"}
+    assert kinds == {1: "sales", 2: "sales", 3: "inventory", 4: "generic"}

@@ -8,6 +8,7 @@ first non-empty line and the encoding from a byte sample of the first file.
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass, field
 
@@ -69,17 +70,28 @@ def read_delimited(spark: SparkSession, path: str, sep: str | None = None, encod
     return normalise_nulls(raw)
 
 
+def _is_json_lines(spark: SparkSession, path: str) -> bool:
+    """Whether the first line is a whole JSON object and not all there is."""
+    head = [row.value for row in spark.read.text(path).where(F.trim("value") != "").limit(2).collect()]
+    try:
+        return isinstance(json.loads(head[0].lstrip("\ufeff")), dict) and (len(head) > 1 or not path.endswith(".json"))
+    except (IndexError, ValueError):
+        return False
+
+
 def read_json(spark: SparkSession, path: str, lines: bool | None = None) -> DataFrame:
     """JSON Lines, a JSON array of rows, or an object whose first array of
-    records is the table (nested objects are flattened one level)."""
+    records is the table (nested objects are flattened one level). Without
+    ``lines`` the content decides, as JSON Lines often lie in ``.json`` files."""
     if lines is None:
-        lines = not path.endswith(".json")
+        lines = _is_json_lines(spark, path)
     df = spark.read.option("multiLine", not lines).json(path)
     arrays = [f.name for f in df.schema.fields
               if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StructType)]
     if not lines and arrays and _first_line(spark, path).lstrip("\ufeff \t").startswith("{"):
         # a JSON object, not an array of rows: its first array of records is the table
-        df = df.select(F.inline(arrays[0]))
+        names = spark.read.text(path, wholetext=True).select(F.json_object_keys("value")).first()[0]
+        df = df.select(F.inline(min(arrays, key=names.index)))
     structs = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StructType)]
     if structs:
         df = df.select(*[c for c in df.columns if c not in structs],
@@ -97,7 +109,7 @@ def read_any(spark: SparkSession, path: str, fmt: str | None = None, **options)
     if fmt == "delimited":
         return read_delimited(spark, path, **options)
     if fmt == "json":
-        return read_json(spark, path, lines=False)
+        return read_json(spark, path)
     if fmt == "jsonl":
         return read_json(spark, path, lines=True)
     return spark.read.parquet(path)
