@@ -29,7 +29,7 @@ from tillsight.llm.text_arrays import TextBlock, Words, mix, text_blocks
 from tillsight.session import ensure_checkpoint_dir
 
 #: A long text is counted in parts of this many bytes.
-PART_BYTES = 1 << 22
+PART_BYTES = 1 << 20
 #: There is a cell for so many bytes of text, within these bounds: a task holds a byte or
 #: two for each. With more text, more rare phrases are counted exactly as well.
 BYTES_PER_CELL, LEAST_LOG_CELLS, MOST_LOG_CELLS = 16, 16, 28
