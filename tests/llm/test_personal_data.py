@@ -1,9 +1,11 @@
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
 from tillsight.llm.personal_data import find_personal_data, passes_mod_97
+from tillsight.llm.queries import personal_data
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -27,6 +29,20 @@ def _plain(text):
                   for m in re.finditer(pattern, text or "") if check(m))
 
 
+def test_digest_of_spans(spark, scratch_dir):
+    """The addresses are made up for the test."""
+    base = f"{scratch_dir}/personal"
+    text = "é mail made.up@host.example or 10.0.0.7, call +49 (30) 123-4567-89"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.mode("overwrite").parquet(f"{base}/documents.parquet")
+    one, two = personal_data(spark, base).orderBy("doc_id").collect()
+    spans = ",".join(f"{kind}:{text.index(s)}:{text.index(s) + len(s)}" for kind, s in (
+        ("email", "made.up@host.example"), ("ip", "10.0.0.7"), ("phone", "+49 (30) 123-4567-89")))
+    assert one.spans == spans and one.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+    assert (one.n_email, one.n_ip, one.n_card, one.n_phone) == (1, 1, 0, 1)
+    assert len(one.scores) == 3 and one.scores[0] > 0.9
+    assert two.spans == "" and two.scores == [] and two.base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
 def test_domains_of_any_length(spark):
     address = "made.up@a" + ".b" * 20_000
     found = find_personal_data(spark.createDataFrame([(1, f"to {address}, now")], "doc_id long, text string")).first().found

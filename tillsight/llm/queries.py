@@ -58,19 +58,22 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+def _span_digest(found: DataFrame, kinds: tuple[str, ...], *more: Column) -> DataFrame:
     """Counts per kind, and the spans of all and (as a digest) of the given kinds."""
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id", *(count(kind) for kind in kinds),
         F.sha2(span_list(F.filter("found", lambda s: s["kind"].isin(*kinds))), 256).alias("base_sha256"),
-        span_list(F.col("found")).alias("spans"),
+        span_list(F.col("found")).alias("spans"), *more,
     )
 
 
 def personal_data(spark: SparkSession, base: str) -> DataFrame:
-    """E-mail and IP addresses, card and phone numbers and bank accounts in every document."""
-    return _span_digest(find_personal_data(read_corpus(spark, base, "documents")), ("email", "ip", "card", "phone"))
+    """E-mail and IP addresses, card and phone numbers and bank accounts in every document,
+    with the ``scores`` of ``spans``."""
+    found = find_personal_data(read_corpus(spark, base, "documents"))
+    scores = F.transform("found", lambda s: s["score"]).alias("scores")
+    return _span_digest(found, ("email", "ip", "card", "phone"), scores)
 
 
 def leaked_secrets(spark: SparkSession, base: str) -> DataFrame:
