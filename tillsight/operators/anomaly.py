@@ -116,9 +116,10 @@ def _running(moments: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 
     Means are taken as deviations from the key's smallest one, so that large
     values with a small spread lose no digits. The window sees one row per hour."""
-    base = F.min("mean").over(Window.partitionBy(*keys))
+    lowest = moments.groupBy(*(F.col(k).alias(f"of_{k}") for k in keys)).agg(F.min("mean").alias("base"))
+    based = moments.join(lowest, [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys])
     dev = F.col("mean") - F.col("base")
-    hourly = moments.withColumn("base", base).groupBy(*keys, "hour", "base").agg(
+    hourly = based.groupBy(*keys, "hour", "base").agg(
         F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"),
         F.coalesce(F.sum(F.col("n") * dev), F.lit(0.0)).alias("d"),
         F.coalesce(F.sum(F.col("m2") + F.col("n") * dev * dev), F.lit(0.0)).alias("q"),
