@@ -2,8 +2,10 @@
 
 Documents that agree on a few MinHash values in a row become candidates. Their
 signatures are compared a few values at a time, and a pair is dropped as soon as
-it is improbable that its Jaccard similarity reaches the threshold. What is left
-is verified on the n-grams themselves.
+it is improbable that its Jaccard similarity reaches the threshold. Documents
+tied together by the pairs that are left form clusters, in which the n-grams
+themselves are compared. All pairs of a group are compared inside tasks, slice
+against slice; what leaves a task grows with its documents, not with their pairs.
 """
 
 from __future__ import annotations
@@ -84,6 +86,21 @@ def _signatures(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("doc_key", "text").mapInArrow(sign, "doc_key long, set_one long, set_two long, signature binary")
 
 
+def _in_slices(rows: DataFrame, group: str, sizes: DataFrame) -> DataFrame:
+    """Cut each ``group`` of ``rows`` into as many slices as ``sizes`` says, by
+    ``node``. Slices ``one`` and ``two`` meet under these numbers, every two of a
+    group once; ``own`` is the slice of a row."""
+    own = F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")
+    met = rows.join(sizes, group).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    return met.withColumns({"one": F.least("own", "other"), "two": F.greatest("own", "other")}).drop("other", "slices")
+
+
+def _sides(block: pa.Table) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The rows of the two slices that meet in ``block``, and whether they are the same slice."""
+    own, one, two = block.column("own").to_numpy(), block.column("one")[0].as_py(), block.column("two")[0].as_py()
+    return np.flatnonzero(own == one), np.flatnonzero(own == two), one == two
+
+
 def _probable(pairs: DataFrame, nodes: DataFrame, least: np.ndarray) -> DataFrame:
     """The pairs ``a``, ``b`` whose signatures leave the threshold in reach."""
 
@@ -107,6 +124,40 @@ def _probable(pairs: DataFrame, nodes: DataFrame, least: np.ndarray) -> DataFram
     )
 
 
+def _ties(members: DataFrame, nodes: DataFrame, least: np.ndarray) -> DataFrame:
+    """Pairs ``a``, ``b`` that tie the components in a ``bucket`` together wherever
+    signatures of two of its members leave the threshold in reach."""
+
+    def tie(block: pa.Table) -> pa.Table:
+        signatures = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint32).reshape(-1, HASHES)
+        labels = np.unique(block.column("component").to_numpy(), return_inverse=True)[1]
+        left, right, _ = _sides(block)
+        a, b = [], []
+        for row in left:
+            near = right[labels[right] != labels[row]]
+            matches = np.zeros(len(near), np.int64)
+            for begin in range(0, HASHES, STEP):
+                if len(near) == 0:
+                    break
+                part = slice(begin, begin + STEP)
+                matches = matches + (signatures[near, part] == signatures[row, part]).sum(axis=1)
+                kept = matches >= least[begin + STEP]
+                near, matches = near[kept], matches[kept]
+            if len(near):
+                tied, first = np.unique(labels[near], return_index=True)
+                a += [row] * len(tied)
+                b += near[first].tolist()
+                labels[np.isin(labels, tied)] = labels[row]
+        node = block.column("node")
+        return pa.table({"a": node.take(pa.array(a, pa.int64())), "b": node.take(pa.array(b, pa.int64()))})
+
+    sizes = members.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count(F.lit(1)) / SLICE_SETS).cast("int").alias("slices"))
+    apart = _in_slices(members, "bucket", sizes.where("low <> high").select("bucket", "slices"))
+    return apart.join(nodes, "node").select("bucket", "one", "two", "own", "node", "component", "signature").groupBy(
+        "bucket", "one", "two").applyInArrow(tie, "a long, b long")
+
+
 def _gram_sets(texts: DataFrame, words: int) -> DataFrame:
     """``node`` and its different n-grams ``grams``, as 32-bit hashes, which change
     a similarity by less than one part in 10,000."""
@@ -123,28 +174,6 @@ def _gram_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("doc_key", "text").mapInArrow(sets, "node long, grams binary").dropDuplicates(["node"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
-    """The pairs whose n-gram sets are similar enough."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for one, two in zip(batch.column("one").to_pylist(), batch.column("two").to_pylist()):
-                one, two = np.frombuffer(one, np.uint32), np.frombuffer(two, np.uint32)
-                joined = np.sort(np.concatenate([one, two]), kind="stable")
-                shared = int((joined[1:] == joined[:-1]).sum())
-                kept.append(shared >= threshold * (len(joined) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_key")).distinct()
-    found = _gram_sets(texts.join(wanted, "doc_key", "left_semi"), words).checkpoint()
-    named = lambda node, name: found.select(F.col("node").alias(node), F.col("grams").alias(name))
-    return (
-        pairs.join(named("a", "one"), "a").join(named("b", "two"), "b").select("a", "b", "one", "two")
-        .mapInArrow(compare, "a long, b long")
-    )
-
-
 def _similar(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
     """Which of the sets at ``left`` are similar to which of those at ``right``."""
     sizes = np.array([len(s) for s in sets])
@@ -163,41 +192,46 @@ def _similar(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, thresh
     return shared >= threshold * (sizes[left][:, None] + sizes[right][None, :] - shared.astype(np.float64))
 
 
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row it is linked to over any number of links."""
+    roots = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        reached = np.array([start]) if roots[start] < 0 else ()
+        while len(reached):
+            roots[reached] = start
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (roots < 0))
+    return roots
+
+
 def _links_within(members: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
-    """``node`` and ``n``, the documents whose sets differ from the node's but are similar.
+    """``node``, ``n``, the documents whose sets differ from the node's but are
+    similar, and ``root``, a node it is linked to (itself if to none); one row for
+    each slice that a node meets.
 
-    ``members`` has the ``node``, ``component`` and number of ``documents`` of each
-    different set. All sets of a component are compared. A large component is cut
-    into slices, and each two slices meet in a group of their own, which returns
-    a count for each node, not its pairs."""
+    ``members`` has the ``node``, ``cluster`` and number of ``documents`` of each
+    different set. All sets of a cluster are compared."""
     sets = _gram_sets(texts.join(members.select(F.col("node").alias("doc_key")), "doc_key", "left_semi"), words)
     sets = sets.join(members, "node").checkpoint()
-    sizes = sets.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("grams")).alias("bytes")).where("n > 1")
-    slices = sizes.select("component", F.greatest(
-        F.ceil(F.col("n") / SLICE_SETS), F.ceil(F.col("bytes") / SLICE_BYTES)).cast("int").alias("slices"))
-    own = F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")
-    met = sets.join(slices, "component").withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    sizes = sets.groupBy("cluster").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / SLICE_SETS), F.ceil(F.sum(F.length("grams")) / SLICE_BYTES)).cast("int").alias("slices"))
 
-    def count(block: pa.Table) -> pa.Table:
+    def compare(block: pa.Table) -> pa.Table:
         grams = [np.frombuffer(g, np.uint32) for g in block.column("grams").to_pylist()]
-        own, documents = block.column("own").to_numpy(), block.column("documents").to_numpy().astype(np.float64)
-        left, right = np.flatnonzero(own == own.min()), np.flatnonzero(own == own.max())
-        one, two = block.column("one")[0].as_py(), block.column("two")[0].as_py()
-        found = np.zeros(len(own))
-        if one == two:
-            similar = _similar(grams, left, right, threshold)
+        documents = block.column("documents").to_numpy().astype(np.float64)
+        left, right, same = _sides(block)
+        similar = _similar(grams, left, right, threshold)
+        if same:
             np.fill_diagonal(similar, False)
-            found[left] = similar @ documents[right]
-        elif own.min() != own.max():
-            similar = _similar(grams, left, right, threshold)
-            found[left], found[right] = similar @ documents[right], documents[left] @ similar
-        return pa.table({"node": block.column("node"), "n": pa.array(found.astype(np.int64))})
+        found, linked = np.zeros(len(grams)), np.zeros((len(grams), len(grams)), bool)
+        found[right] = documents[left] @ similar
+        found[left] = similar @ documents[right]
+        linked[np.ix_(left, right)] = similar
+        linked[np.ix_(right, left)] = similar.T
+        node = block.column("node")
+        return pa.table({"node": node, "n": pa.array(found.astype(np.int64)), "root": node.take(pa.array(_roots(linked)))})
 
-    return (
-        met.select("component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "node", "documents", "grams")
-        .groupBy("component", "one", "two").applyInArrow(count, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
-    )
+    return _in_slices(sets, "cluster", sizes).select("cluster", "one", "two", "own", "node", "documents", "grams").groupBy(
+        "cluster", "one", "two").applyInArrow(compare, "node long, n long, root long")
 
 
 def similar_documents(
@@ -209,8 +243,7 @@ def similar_documents(
     Returns one row per input row: ``doc_id``, ``class_id``, the smallest id that
     a document is linked to directly or through others (its own if to none), and
     ``n_links``, the number of other documents that are similar to it, equal ones
-    included. Classes come from verified pairs of candidates; then all different
-    sets of a class are compared with each other.
+    included. All different sets of a cluster of candidates are compared with each other.
 
     Texts without words are linked to nothing. Rows without an id have no class.
     Rows that share an id count as one document, with the first text in order.
@@ -229,35 +262,26 @@ def similar_documents(
         lambda band: F.struct(F.xxhash64(band, F.substring("signature", band * BAND * 4 + 1, F.lit(BAND * 4))).alias("bucket"),
                               F.xxhash64(band).alias("turn"))))
     members = nodes.select("node", bands.alias("band")).select("node", "band.bucket", "band.turn")
-    # the turned ids give each band another first member
+    # the turned ids give each band another first member, to which the others are compared first
     turned = F.col("node").bitwiseXOR(F.col("turn"))
     leaders = members.groupBy("bucket").agg(F.min(turned).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = members.join(leaders.select("bucket", "leader"), "bucket").select(
         "bucket", "node", F.col("leader").bitwiseXOR(F.col("turn")).alias("leader")).checkpoint()
-
-    ordered = lambda one, two: (F.least(one, two).alias("a"), F.greatest(one, two).alias("b"))
-    first = members.where("node <> leader").select(*ordered("node", "leader")).distinct()
-    links = _verified(_probable(first, nodes, least).checkpoint(), texts, words, threshold).checkpoint()
+    pairs = members.where("node <> leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    likely = _probable(pairs, nodes, least).checkpoint()
 
     # members of one bucket that are still apart have to be compared with each other
-    labelled = members.select("bucket", "node").join(components(links), "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component"))
-    apart = labelled.groupBy("bucket").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-    labelled = labelled.join(apart.where("low <> high").select("bucket", "main"), "bucket").checkpoint()
-    others = labelled.where("component <> main").select("bucket", F.col("node").alias("other"), F.col("component").alias("own"))
-    crossing = labelled.join(others, "bucket").where(
-        (F.col("component") != F.col("own")) & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("other"))))
-    crossing = crossing.select(*ordered("node", "other")).distinct().join(first, ["a", "b"], "left_anti")
-    more = _verified(_probable(crossing, nodes, least).checkpoint(), texts, words, threshold)
-
-    links = links.union(more).union(copies).checkpoint()
-    classes = components(links).checkpoint()
+    labelled = members.select("bucket", "node").join(components(likely), "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("component")).checkpoint()
+    clusters = components(likely.union(_ties(labelled, nodes, least)).checkpoint()).withColumnRenamed("component", "cluster")
+
     equal = copies.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("copies"))
-    members = nodes.select("node").join(classes, "node").join(equal, "node", "left").select(
-        "node", "component", (F.coalesce("copies", F.lit(0)) + 1).alias("documents")).checkpoint()
-    several = members.groupBy("component").count().where("count > 1")
-    between = _links_within(members.join(several, "component", "left_semi").select("node", "component", "documents"), texts, words, threshold)
-    counts = members.join(between, "node", "left").select(
+    documents = nodes.select("node").join(equal, "node", "left").select("node", (F.coalesce("copies", F.lit(0)) + 1).alias("documents"))
+    within = _links_within(clusters.join(documents, "node").checkpoint(), texts, words, threshold).checkpoint()
+    links = within.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+    classes = components(links.union(copies))
+    similar = within.groupBy("node").agg(F.sum("n").alias("n"))
+    counts = documents.join(similar, "node", "left").select(
         "node", (F.coalesce("n", F.lit(0)) + F.col("documents") - 1).alias("n_links")).checkpoint()
     # equal documents have the count of the one that stands for them
     counts = counts.union(copies.join(counts, copies["a"] == counts["node"]).select("b", "n_links"))
