@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.sequences import cooldown_decider, rate_limit_decider, scan_runs
+from tillsight.operators.sequences import cooldown_scan, rate_limit_decider, scan_runs
 
 # Severity ranks used to choose alert channels; unknown values rank as medium.
 SEVERITY_RANK = {"low": 0, "medium": 1, "high": 2, "critical": 3}
@@ -25,10 +25,9 @@ def cooldown_decisions(attempts: DataFrame, cooldown_s: int = 1800, extra: list[
     base = attempts.select("attempt_id", "dedupe_key", F.unix_micros("ts").alias("_us"), *extra)
     gated_key = F.col("dedupe_key").isNotNull() & (F.col("dedupe_key") != "")
     bypass = base.where(~gated_key | F.col("_us").isNull()).withColumn("fired", F.lit(True))
-    gated = scan_runs(
+    gated = cooldown_scan(
         base.where(gated_key & F.col("_us").isNotNull()),
         "dedupe_key", "_us", "attempt_id", cooldown_us,
-        cooldown_decider(cooldown_us),
         out_schema=", ".join(
             ["attempt_id long", "dedupe_key string", "_us long"]
             + [f"{c} {dict(attempts.dtypes)[c]}" for c in extra]

@@ -13,6 +13,12 @@ per key and day). Run starts are carried across buckets the same way. The
 decisions then stream through ``mapInPandas`` over rows partitioned by run and
 sorted in time, with O(1) state per task, so even a very long run is never
 materialised in memory.
+
+A key that never pauses is a single run. For the cooldown, ``cooldown_scan``
+cuts such runs into pieces of a day: what a piece does depends only on the last
+fire before it, so each piece first tells, for every time at which it could fire
+first, when it would fire last. Following these few answers from piece to piece
+gives each piece the fire before it, and then all pieces are decided at once.
 """
 
 from __future__ import annotations
@@ -26,6 +32,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _DAY_US = 86_400_000_000
+#: The first row of a run, which identifies it within its key.
+RUN = ["_run_us", "_run_tie"]
 
 
 def split_runs(df: DataFrame, key: str, ts_us: str, tie: str, gap_us: int, bucket_us: int = _DAY_US) -> DataFrame:
@@ -71,33 +79,98 @@ def scan_runs(
     times of consecutive rows of one run (possibly in several pieces) and the
     state left by the previous piece of the same run (None at a run start)."""
     runs = split_runs(df, key, ts_us, tie, gap_us)
-    # partition by run; without an explicit count adaptive execution sizes the partitions
-    spread = runs.repartition(partitions, key, "_run_us", "_run_tie") if partitions else runs.repartition(
-        key, "_run_us", "_run_tie"
-    )
-    ordered = spread.sortWithinPartitions(key, "_run_us", "_run_tie", ts_us, tie)
-    keep = df.columns
+    return _scan(runs, [key, *RUN], [ts_us, tie], df.columns, decide, out_schema, partitions)
 
-    def run_scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _scan(
+    rows: DataFrame, group: list[str], order: list[str], keep: list[str],
+    decide: Callable, out_schema: str, partitions: int | None = None, before: str | None = None,
+) -> DataFrame:
+    """Stream each group in order through ``decide``, beginning with the state in column ``before``."""
+    # without an explicit count adaptive execution sizes the partitions
+    spread = rows.repartition(partitions, *group) if partitions else rows.repartition(*group)
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None
         for pdf in batches:
             if pdf.empty:
                 continue
-            ids = pdf[[key, "_run_us", "_run_tie"]]
+            ids = pdf[group]
             changed = (ids != ids.shift()).any(axis=1).to_numpy()
             bounds = np.flatnonzero(changed).tolist() + [len(pdf)]
-            times = pdf[ts_us].to_numpy()
+            times = pdf[order[0]].to_numpy()
             out = []
             for start, stop in zip(bounds[:-1], bounds[1:]):
-                run_id = tuple(ids.iloc[start])
-                if run_id != current:
-                    current, state = run_id, None
+                group_id = tuple(ids.iloc[start])
+                if group_id != current:
+                    first = pdf[before].iloc[start] if before else None
+                    current, state = group_id, None if pd.isna(first) else int(first)
                 decisions, state = decide(times[start:stop], state)
                 out.append(decisions)
             result = pd.concat(out, ignore_index=True)
             yield pd.concat([pdf[keep].reset_index(drop=True), result], axis=1)
 
-    return ordered.mapInPandas(run_scan, out_schema)
+    return spread.sortWithinPartitions(*group, *order).mapInPandas(scan, out_schema)
+
+
+def _last_fires(cooldown_us: int, ts_us: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """For the different times of a piece: if the cooldown ends after the time
+    before ``upto`` and by ``upto``, the piece fires last at ``last``."""
+
+    def follow(piece: pd.DataFrame) -> pd.DataFrame:
+        times = np.sort(piece[ts_us].to_numpy())
+        # a fire before the piece holds back less than one cooldown of it
+        first = np.arange(min(np.searchsorted(times, times[0] + cooldown_us) + 1, len(times)))
+        last, moving = first.copy(), np.arange(len(first))
+        while len(moving):
+            further = np.searchsorted(times, times[last[moving]] + cooldown_us)
+            moving, further = moving[further < len(times)], further[further < len(times)]
+            last[moving] = further
+        ends = np.append(last[1:] != last[:-1], True)
+        ids = piece[piece.columns.drop(ts_us)].iloc[:1]
+        return ids.loc[ids.index.repeat(ends.sum())].assign(upto=times[first[ends]], last=times[last[ends]])
+
+    return follow
+
+
+def _fires_before(cooldown_us: int, columns: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Follow the last fires of a run from piece to piece; one row for each piece, with the fire ``before`` it."""
+
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        run = piece = fired = last = None
+        for pdf in batches:
+            found = []
+            for *own, number, upto, then in pdf.itertuples(index=False, name=None):
+                if own != run:
+                    run, piece, fired, last = own, None, None, None
+                if number != piece:
+                    piece = number
+                    found.append((*own, number, last))
+                if fired != piece and (last is None or upto >= last + cooldown_us):
+                    fired, last = piece, then
+            yield pd.DataFrame(found, columns=columns).astype({"before": "Int64"})
+
+    return follow
+
+
+def cooldown_scan(
+    df: DataFrame, key: str, ts_us: str, tie: str, cooldown_us: int, out_schema: str, piece_us: int = _DAY_US
+) -> DataFrame:
+    """``fired`` for each row, as ``cooldown_decider`` says for the whole key in
+    time order. A task never has to take more of a key than ``piece_us``, and of
+    longer runs the times at which each piece could fire first."""
+    runs = split_runs(df, key, ts_us, tie, cooldown_us)
+    runs = runs.withColumn("_piece", F.floor((F.col(ts_us) - F.col("_run_us")) / F.lit(max(piece_us, cooldown_us))).cast("long"))
+    run = [key, *RUN]
+    long_runs = runs.where("_piece > 0").select(*run).distinct()
+    times = runs.select(*run, "_piece", ts_us).join(long_runs, run, "left_semi").distinct()
+    types = dict(runs.dtypes)
+    ids = ", ".join(f"{c} {types[c]}" for c in [*run, "_piece"])
+    steps = times.groupBy(*run, "_piece").applyInPandas(_last_fires(cooldown_us, ts_us), f"{ids}, upto long, last long")
+    before = steps.repartition(*run).sortWithinPartitions(*run, "_piece", "upto").mapInPandas(
+        _fires_before(cooldown_us, [*run, "_piece", "before"]), f"{ids}, before long")
+    return _scan(runs.join(before, [*run, "_piece"], "left"), [*run, "_piece"], [ts_us, tie], df.columns,
+                 cooldown_decider(cooldown_us), out_schema, before="before")
 
 
 def cooldown_decider(cooldown_us: int):
