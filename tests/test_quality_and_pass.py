@@ -1,5 +1,8 @@
+import pytest
+from pyspark.sql import functions as F
+
 from tests.oracle import duck, duck_rows, spark_rows
-from tillsight.operators import quality
+from tillsight.operators import passes, quality
 from tillsight.plans import operations
 
 
@@ -45,3 +48,28 @@ def test_operations_pass_invariants(spark, root):
         if r["dedupe_key"] in seen:
             assert not r["fired"]  # a second claim of a key in the same pass is inside the cooldown
         seen.add(r["dedupe_key"])
+
+
+def test_passes_are_logged_once(spark, root, scratch_dir):
+    live, log, attempts = (spark.read.parquet(f"{root}/sf0.001/{name}.parquet") for name in ("live_ops", "action_log", "alert_attempts"))
+    target, handled = f"{scratch_dir}/passes", []
+    morning = live.where(F.col("arrived_at") < "2025-12-01")
+
+    def fail(rows, pass_id):
+        raise ConnectionError("no handler")
+
+    with pytest.raises(ConnectionError):
+        passes.logged_pass(morning, log, attempts, target, fail, top_k=5)
+    assert passes.read_log(spark, target) is None
+
+    note = lambda rows, pass_id: handled.extend((r.seq, r.metric, r.action_id) for r in rows.collect())
+    first = spark_rows(passes.logged_pass(morning, log, attempts, target, note, top_k=5))
+    again = spark_rows(passes.logged_pass(morning, log, attempts, target, note, top_k=5))
+    assert first == again and len(first) == 5
+    second = spark_rows(passes.logged_pass(live, log, attempts, target, note, top_k=5))
+    both = [(r["seq"], r["metric"], r["action_id"]) for r in first + second]
+    assert sorted(handled) == sorted(both)
+    assert len({r[:2] for r in both}) == len({r[2] for r in both}) == len(both) == 10
+    assert passes.read_log(spark, target).count() == 10
+    nothing = passes.logged_pass(live.limit(0), log, attempts, f"{scratch_dir}/no-passes")
+    assert nothing.count() == 0

@@ -6,14 +6,22 @@ alert claims that go through the cooldown together with the alert history.
 The pass is one lazy plan over the whole feed; instead of looping over users,
 the user is a column (the owner of each segment), so all users are handled
 by the same job.
+
+``logged_pass`` keeps what each pass did. An action and its alert claim are one
+row of the log, written in one commit under the id of the pass, so a stop never
+leaves one without the other, and later passes build on both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tillsight.operators import actions, alerts, anomaly
+from tillsight.session import ensure_checkpoint_dir
 
 
 def alert_severity(z: F.Column) -> F.Column:
@@ -30,8 +38,13 @@ def operations_pass(
     top_k: int = 50,
     cooldown_s: int = 1800,
     seed: int = 42,
+    handled: DataFrame | None = None,
 ) -> DataFrame:
+    """The strongest anomalies with their actions and alerts, without those in
+    ``handled`` (``seq``, ``metric``)."""
     hits = anomaly.detect_anomalies(live, threshold=threshold)
+    if handled is not None:
+        hits = hits.join(handled.select("seq", "metric"), ["seq", "metric"], "left_anti")
     top = anomaly.top_anomalies(hits, top_k).select("rank", "seq", "metric")
     chosen = anomaly.action_shortlist(hits).join(F.broadcast(top), ["seq", "metric"])
     counts = actions.arm_outcome_counts(actions.current_outcome(log))
@@ -62,3 +75,56 @@ def operations_pass(
         "action", "theta", "action_id", "ts", F.lit("pending").alias("outcome"), "attempt_id", "dedupe_key",
         "severity", "fired", (F.col("fired") & (rank >= 0)).alias("chat"), (F.col("fired") & (rank >= 2)).alias("email"),
     ).orderBy("rank")
+
+
+def read_log(spark: SparkSession, target: str) -> DataFrame | None:
+    """All rows of the passes logged below ``target``, with their ``pass_id``; None before the first."""
+    try:
+        return spark.read.parquet(target).withColumn("pass_id", F.col("pass_id").cast("long"))
+    except AnalysisException:
+        return None
+
+
+def logged_pass(
+    live: DataFrame,
+    log: DataFrame,
+    attempts: DataFrame,
+    target: str,
+    handler: Callable[[DataFrame, int], None] | None = None,
+    **options,
+) -> DataFrame:
+    """Run one operations pass, log it below ``target`` and return its rows.
+
+    A pass is known by the latest arrival in the feed (``pass_id``, microseconds;
+    0 for an empty feed). A feed without news is not handled again: the logged
+    rows come back. Earlier passes count as history, their picks as pending
+    actions and their claims in the cooldown, and their anomalies are not taken
+    up again.
+
+    ``handler(rows, pass_id)`` gets the rows of a new pass before they are logged.
+    If it fails, nothing is logged and the next run repeats the pass with the same id.
+    ``options`` are those of ``operations_pass``.
+    """
+    spark = live.sparkSession
+    pass_id = live.select(F.coalesce(F.unix_micros(F.max("arrived_at")), F.lit(0))).first()[0]
+    done = read_log(spark, target)
+    if done is not None:
+        if not done.where(F.col("pass_id") == pass_id).isEmpty():
+            return done.where(F.col("pass_id") == pass_id).drop("pass_id").orderBy("rank")
+        done = done.where(F.col("pass_id") < pass_id)
+        log = log.unionByName(done.select(*log.columns))
+        attempts = attempts.select("attempt_id", "ts", "dedupe_key", "severity").unionByName(
+            done.select("attempt_id", "ts", "dedupe_key", "severity"))
+    rows = operations_pass(live, log, attempts, handled=done, **options)
+    if handler:
+        # the handler and the log have to see the same rows
+        ensure_checkpoint_dir(spark)
+        rows = rows.checkpoint()
+        handler(rows, pass_id)
+    # a pass has top_k rows at most, so its partition is a single file
+    rows.coalesce(1).withColumn("pass_id", F.lit(pass_id)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("pass_id").parquet(target)
+    done = read_log(spark, target)
+    if done is None:  # nothing was ever found
+        return rows
+    return done.where(F.col("pass_id") == pass_id).drop("pass_id").orderBy("rank")

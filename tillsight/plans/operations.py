@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import actions, alerts, anomaly, forest, passes, quality
 from tillsight.plans.common import UNIQUE_LINES_CTE, order_lines, shared_order_lines, table
+from tillsight.session import checkpoint_dir
 
 
 def detect_anomalies(spark: SparkSession, base: str) -> DataFrame:
@@ -92,10 +95,12 @@ def isolation_forest_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return forest.isolation_forest_scores(table(spark, base, "live_ops"))
 
 
-def operations_pass(spark: SparkSession, base: str) -> DataFrame:
-    """One operations pass: detect, pick and log actions, alert under cooldown."""
-    return passes.operations_pass(
-        table(spark, base, "live_ops"), table(spark, base, "action_log"), table(spark, base, "alert_attempts")
+def operations_pass(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """One operations pass: detect, pick and log actions, alert under cooldown.
+    Its log goes below ``target``; a log that later passes build on needs a folder of its own."""
+    return passes.logged_pass(
+        table(spark, base, "live_ops"), table(spark, base, "action_log"), table(spark, base, "alert_attempts"),
+        target or f"{checkpoint_dir(spark)}/operations_log/{uuid.uuid4().hex}",
     )
 
 
