@@ -24,3 +24,8 @@ CASES = [
 def test_matches_sql(spark, root, folder, query, sql, key, tol):
     base = f"{root}/{folder}"
     assert_same(query(spark, base), duck(base), sql, key, tol)
+
+
+def test_scores_need_no_sort(spark, root):
+    plan = q.rfm_segments(spark, f"{root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Window" not in plan and "Exchange" not in plan

@@ -65,6 +65,12 @@ def quartile_bucket(rank: Column, n: Column) -> Column:
     )
 
 
+def quartile_ends(n: int) -> list[int]:
+    """The last 1-based rank of the first, second and third quartile of ``n``
+    ordered items, split as in ``quartile_bucket``."""
+    return [quarter * (n - 1) // 4 + 1 for quarter in (1, 2, 3)]
+
+
 def confidence_label(score: Column) -> Column:
     return (
         F.when(score >= 0.7, F.lit("High"))

@@ -3,8 +3,8 @@ customer profile and city value.
 
 All customer measures are aggregated with ``groupBy(customer)`` first (partial
 aggregation happens before the shuffle, so a customer holding a large share of
-the lines costs one partial row per task, not a hot partition). Ranks over all
-customers use the bucketed global rank instead of a single-partition window.
+the lines costs one partial row per task, not a hot partition). Quartiles over all
+customers are told apart by the customers at their ends, found without a sort.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.columns import month_start, quartile_bucket, whole_days_between
+from tillsight.functions.columns import month_start, quartile_ends, whole_days_between
 from tillsight.functions.persist import materialize
-from tillsight.functions.ranking import global_row_number
+from tillsight.functions.ranking import keys_at_ranks
 
 # Churn risk tiers in display order.
 CHURN_TIERS = ["Active", "Cooling", "At-Risk", "Churned"]
@@ -60,8 +60,9 @@ def rfm(lines: DataFrame) -> DataFrame:
     customer.
 
     snapshot = latest order date + 1 day; recency in whole days. Each measure is
-    ranked ascending with ties broken by customer; quartile from the rank (see
-    ``quartile_bucket``); recency is reversed (r = 5 - bucket).
+    ranked ascending with ties broken by customer; the score is the rank's
+    quartile (see ``quartile_ends``), for recency reversed (5 - quartile). A single
+    customer scores 2 throughout.
     """
     measures = customer_measures(lines)
     snapshot = measures.select(F.max("last_order") + F.expr("INTERVAL 1 DAY")).scalar()
@@ -71,17 +72,11 @@ def rfm(lines: DataFrame) -> DataFrame:
         "frequency",
         "monetary",
     )
-    base, n = materialize(base)  # several ranking passes follow
-    ranked = base
-    for measure in ("recency_days", "frequency", "monetary"):
-        ranked = global_row_number(ranked, [measure, "customer"], out_col=f"_{measure}_rank", n_rows=n)
-    total = F.lit(n)
-    r = F.when(total <= 1, F.lit(2)).otherwise(5 - quartile_bucket(F.col("_recency_days_rank"), total))
-    f = quartile_bucket(F.col("_frequency_rank"), total)
-    m = quartile_bucket(F.col("_monetary_rank"), total)
-    scored = ranked.select(
+    base, n = materialize(base)  # it is read several times
+    recency, frequency, monetary = _quartiles(base, ["recency_days", "frequency", "monetary"], "customer", n)
+    scored = base.select(
         "customer", "recency_days", "frequency", "monetary",
-        r.cast("int").alias("r_score"), f.alias("f_score"), m.alias("m_score"),
+        (recency if n <= 1 else 5 - recency).alias("r_score"), frequency.alias("f_score"), monetary.alias("m_score"),
     )
     rs, fs, ms = F.col("r_score"), F.col("f_score"), F.col("m_score")
     return scored.select(
@@ -91,6 +86,24 @@ def rfm(lines: DataFrame) -> DataFrame:
     )
 
 
+def _quartiles(base: DataFrame, measures: list[str], key: str, n: int) -> list[Column]:
+    """Per measure, the quartile 1 to 4 of a row of ``base`` among its ``n`` rows,
+    ordered by the measure and then ``key``. All measures are searched at once,
+    as one order with the second measure's rows behind those of the first."""
+    if n <= 1:
+        return [F.lit(2) for _ in measures]
+    values = F.array(*[F.col(m).cast("double") for m in measures])
+    stacked = base.select(F.posexplode(values).alias("measure", "value"), key)
+    ranks = [place * n + end for place in range(len(measures)) for end in quartile_ends(n)]
+    ends = keys_at_ranks(stacked, ["measure", "value", key], ranks, n * len(measures))
+    own = lambda m: F.struct(F.col(m).cast("double").alias("value"), F.col(key).alias("key"))
+    end = lambda value, k: F.struct(F.lit(value).alias("value"), F.lit(k).alias("key"))
+    return [
+        sum(((own(m) > end(value, k)).cast("int") for place, value, k in ends if place == i), F.lit(1))
+        for i, m in enumerate(measures)
+    ]
+
+
 def rfm_segment_counts(segments: DataFrame) -> DataFrame:
     """Customers per RFM segment and their share (4 dp)."""
     counts = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))
