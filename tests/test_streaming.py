@@ -1,6 +1,11 @@
 """Streaming jobs: the final tables equal their batch definitions, also when
 the job is stopped after one micro-batch and restarted from its checkpoint."""
 
+import glob
+import os
+import shutil
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,9 +27,16 @@ def _feed(spark, root, scratch_dir, table, order_col, parts=4):
 
 
 def _run_twice(fn, spark, root, paths, feed, **kw):
+    """Run a job over the first file, then again, file by file, once the others have landed."""
     out, ck = paths
-    fn(spark, f"{root}/{BASE}", out, ck, max_files=1, once=True, feed_dir=feed, **kw)
-    fn(spark, f"{root}/{BASE}", out, ck, max_files=1, feed_dir=feed, **kw)
+    landed = tempfile.mkdtemp(prefix="landed-", dir=os.path.dirname(feed))
+    files = sorted(glob.glob(f"{feed}/part-*"))
+    assert len(files) > 1
+    for part in (files[:1], files[1:]):
+        for at, file in enumerate(part):
+            copy = shutil.copy(file, landed)
+            os.utime(copy, (os.path.getmtime(copy) + at,) * 2)
+        fn(spark, f"{root}/{BASE}", out, ck, max_files=1, feed_dir=landed, **kw)
 
 
 def test_landing_restart(spark, root, scratch_dir):
@@ -85,6 +97,15 @@ def test_anomaly_stream_equals_batch_when_files_split_hours(spark, root, scratch
     _run_twice(jobs.anomaly_stream, spark, root, paths, feed)
     got = jobs.read_stream_hits(spark, paths[0])
     assert_same(got, duck(f"{root}/{BASE}"), streams.STREAMING_ANOMALY_DETECTION_SQL, ["seq", "metric"], {"z_score": 1e-9})
+    closed = jobs.read_stream_hits(spark, paths[0], with_open_hour=False)
+    last_hour = spark.read.parquet(feed).select(F.date_trunc("hour", F.max("arrived_at"))).first()[0]
+    assert closed.exceptAll(got.where(F.col("batch_hour") < F.lit(last_hour))).count() == 0
+    assert spark.read.parquet(f"{paths[0]}/hits").select("v").distinct().count() > 1
+    # what goes from batch to batch: one hour's rows and one row per segment and metric
+    held = spark.read.parquet(f"{paths[0]}/open").where("v = 2")
+    assert held.select(F.date_trunc("hour", "arrived_at")).distinct().count() == 1
+    totals = spark.read.parquet(f"{paths[0]}/moments").where("v = 2")
+    assert totals.count() == totals.select("region", "product_id", "metric").distinct().count()
 
 
 def test_arrival_hour_scores_of_large_values(spark):

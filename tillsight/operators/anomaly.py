@@ -111,6 +111,23 @@ def hourly_moments(live: DataFrame, metrics: list[str] = METRICS) -> DataFrame:
     )
 
 
+def add_up_moments(moments: DataFrame) -> DataFrame:
+    """The moments of all hours of each segment and metric as one row without an
+    hour, which counts as earlier than any hour."""
+    keys = [*SEGMENT, "metric"]
+    lowest = moments.groupBy(*(F.col(k).alias(f"of_{k}") for k in keys)).agg(F.min("mean").alias("base"))
+    dev = F.col("mean") - F.col("base")
+    total = moments.join(lowest, [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]).groupBy(*keys, "base").agg(
+        F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"),
+        (F.sum(F.col("n") * dev) / F.nullif(F.sum("n"), F.lit(0))).alias("shift"),
+        F.sum(F.col("m2") + F.col("n") * dev * dev).alias("q"),
+    )
+    return total.select(
+        F.lit(None).cast("timestamp").alias("hour"), *keys, "rows", "n", (F.col("base") + F.col("shift")).alias("mean"),
+        "low", "high", F.greatest(F.col("q") - F.col("n") * F.col("shift") * F.col("shift"), F.lit(0.0)).alias("m2"),
+    )
+
+
 def _running(moments: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     """Statistics per ``keys`` and hour over all partial moments up to that hour.
 

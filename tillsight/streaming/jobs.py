@@ -216,34 +216,51 @@ def read_action_state(spark: SparkSession, state: str) -> DataFrame:
 def anomaly_stream(spark: SparkSession, base: str, out: str, checkpoint: str,
                    max_files: int | None = None, once: bool = False,
         feed_dir: str | None = None) -> None:
-    """Take in the live feed for anomaly scores. Each micro-batch lands its rows
-    and their partial moments per arrival hour, segment and metric under its
-    batch id, so a replayed batch overwrites its own and never counts twice.
-    ``read_stream_hits`` scores the rows against the moments."""
+    """Score the live feed as it arrives. An arrival hour closes with the first row
+    of a later one; its rows are then scored once, against all rows that arrived
+    up to its end, and their hits appended to ``hits``.
+
+    From batch to batch go only the rows of the open hour (``open``) and the added
+    up moments of each segment and metric (``moments``), so a batch costs the
+    same however long the feed has run. Each batch writes its parts under its
+    own id from those of the batch before: a replay changes nothing. A row that
+    arrives after its hour closed is scored with the next hour that closes, against
+    the rows closed before and those of its own hour."""
     stream = stream_table(spark, base, "live_ops", max_files, feed_dir)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        rows = f"{out}/rows/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(rows)
-        anomaly.hourly_moments(spark.read.schema(batch.schema).parquet(rows)).write.mode("overwrite").parquet(
-            f"{out}/moments/batch_id={batch_id}")
-
-    run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land), once)
-
-
-def read_stream_hits(spark: SparkSession, out: str, since: str | None = None) -> DataFrame:
-    """The anomalies among the rows landed so far, however files split the
-    hours. With ``since``, a timestamp, only rows that arrived from then on are
-    read and scored; the hour still open may change until its last row is in."""
-    try:
-        rows, moments = (spark.read.parquet(f"{out}/{part}") for part in ("rows", "moments"))
-    except AnalysisException:
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        waiting, totals = (_latest_version(spark, f"{out}/{part}", batch_id) for part in ("open", "moments"))
+        rows = batch.where(F.col("arrived_at").isNotNull())
+        if waiting is not None:
+            rows = rows.unionByName(waiting)
+        taken = f"{out}/taken/v={batch_id}"
+        rows.write.mode("overwrite").parquet(taken)
+        rows = spark.read.schema(rows.schema).parquet(taken)
+        hour = F.date_trunc("hour", "arrived_at")
+        newest = rows.agg(F.max(hour)).first()[0]
+        closed = rows.where(hour < F.lit(newest))
+        moments = anomaly.hourly_moments(closed)
+        if totals is not None:
+            moments = moments.unionByName(totals)
+        anomaly.score_by_arrival_hour(closed, moments).write.mode("overwrite").parquet(f"{out}/hits/v={batch_id}")
+        anomaly.add_up_moments(moments).write.mode("overwrite").parquet(f"{out}/moments/v={batch_id}")
+        rows.where(hour == F.lit(newest)).write.mode("overwrite").parquet(f"{out}/open/v={batch_id}")
+
+    run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(take_in), once)
+
+
+def read_stream_hits(spark: SparkSession, out: str, with_open_hour: bool = True) -> DataFrame:
+    """The anomalies found so far. Those of the hour still open are scored at this
+    reading and may change until its last row is in; ``with_open_hour=False``
+    leaves them out."""
+    waiting, totals = (_latest_version(spark, f"{out}/{part}", 2**62) for part in ("open", "moments"))
+    if waiting is None:
         return spark.createDataFrame(
             [], "seq long, metric string, batch_hour timestamp, region string, product_id string, "
                 "value double, z_score double, scope string")
-    if since is not None:
-        rows = rows.where(F.col("arrived_at") >= F.lit(since).cast("timestamp"))
-    return anomaly.score_by_arrival_hour(rows, moments)
+    so_far = anomaly.score_by_arrival_hour(waiting, anomaly.hourly_moments(waiting).unionByName(totals))
+    hits = spark.read.schema(so_far.schema).parquet(f"{out}/hits").drop("v")
+    return hits.unionByName(so_far) if with_open_hour else hits
 
 
 # -- question rate limit ------------------------------------------------------
