@@ -99,7 +99,9 @@ def _by_subject(tokenized: DataFrame, rarity: np.ndarray, mean_size: float, part
 
 class _Shard:
     """Documents with their inverted index: the documents and BM25 weights of
-    token t are at ``lists[t]:lists[t + 1]``."""
+    token t are at ``lists[t]:lists[t + 1]``. Tokens that over an eighth of the
+    documents hold would fill most of these lists; their weights are ``columns`` of
+    a table with a row per document instead."""
 
     def __init__(self, texts: list[np.ndarray], rarity: np.ndarray, mean_size: float):
         sizes = np.array([len(t) for t in texts])
@@ -108,6 +110,12 @@ class _Shard:
         order = np.argsort(token, kind="stable")
         self.documents, self.weights = document[order], weight[order]
         self.lists = np.searchsorted(token[order], np.arange(VOCABULARY + 1))
+        common = np.flatnonzero(np.diff(self.lists) * 8 > len(texts))
+        self.column = np.full(VOCABULARY, -1)
+        self.column[common] = np.arange(len(common))
+        self.columns = np.zeros((len(texts), len(common)), np.float32)
+        held = self.column[token] >= 0
+        self.columns[document[held], self.column[token[held]]] = weight[held]
         # each document asks with all of its tokens that others have
         asks = (np.diff(self.lists)[token] > 1) & (weight > 0)
         self.queries = token[asks]
@@ -116,11 +124,14 @@ class _Shard:
     def neighbours(self, seed: int, free: np.ndarray) -> np.ndarray:
         """Documents that share tokens with ``seed`` and are free, best first."""
         tokens = self.queries[self.first_query[seed] : self.first_query[seed + 1]]
-        spans = [slice(self.lists[t], self.lists[t + 1]) for t in tokens]
-        if not spans:
-            return np.zeros(0, np.int64)
-        scores = np.bincount(
-            np.concatenate([self.documents[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), len(free))
+        asked = np.zeros(self.columns.shape[1], np.float32)
+        column = self.column[tokens]
+        asked[column[column >= 0]] = 1
+        scores = (self.columns @ asked).astype(np.float64)
+        spans = [slice(self.lists[t], self.lists[t + 1]) for t in tokens[column < 0].tolist()]
+        if spans:
+            scores += np.bincount(
+                np.concatenate([self.documents[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), len(free))
         found = np.flatnonzero((scores > 0) & free)
         return found[np.argsort(-scores[found], kind="stable")]
 

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from unicodedata import is_normalized
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -56,8 +57,9 @@ class WordTokenizer:
         takes the tokenizer's full way."""
         model, found, rest = self._tokenizer.model, [b""] * len(texts), []
         for i, text in enumerate(texts):
-            if text.isalpha() and text == text.lower() and (text.isascii() or is_normalized("NFC", text)):
-                if not text.isascii():
+            plain = text.isascii()
+            if text.isalpha() and (text.islower() if plain else text == text.lower() and is_normalized("NFC", text)):
+                if not plain:
                     text = text.encode().decode("latin-1").translate(self._letters)
                 found[i] = array("H", [t.id for t in model.tokenize(text)]).tobytes()
             else:
@@ -69,7 +71,8 @@ class WordTokenizer:
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows, one after the other, and the number of ids per row."""
         words = block.words(BLANK_SEPARATED, _BREAKS)
-        hashes, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        word, hashes = pd.factorize(words.hashes())
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(word), prepend=-1))  # numbered as they appear
         if not len(hashes):
             return np.zeros(0, np.uint16), np.zeros(block.rows, np.int64)
         if len(self._known) > CACHED_WORDS:
