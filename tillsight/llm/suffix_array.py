@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
+
+from tillsight.llm.text_arrays import RollingHash, mix
 
 _PACKED = 7  # codes of 9 bits in a 63-bit integer
 
@@ -13,18 +16,39 @@ def _ranks(keys: np.ndarray) -> np.ndarray:
     return np.unique(keys, return_inverse=True)[1].astype(np.int64)
 
 
+def _repeated_windows(codes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Those of ``starts`` whose ``width`` codes also follow another start. Equal
+    hashes of different windows may add some."""
+    hashes = RollingHash(mix(codes.astype(np.uint64) + np.uint64(1))).of(starts, starts + width)
+    number = pd.factorize(hashes)[0]
+    return starts[np.bincount(number)[number] > 1]
+
+
 def enhanced_suffix_array(texts: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Suffixes in order, with the length of the prefix that each shares with
-    the one before it.
+    """The suffixes that can share ``least`` bytes with another one, in order,
+    with the length of the prefix that each shares with the one before it.
 
     Returns the joined codes (bytes + 1, each text closed by a 0), the starts of
-    all suffixes of at least ``least`` bytes in lexicographic order, and the
-    common prefix lengths (0 for the first). Built by prefix doubling; prefixes
-    never reach beyond the end of a text.
+    the suffixes in lexicographic order, and the common prefix lengths (0 for the
+    first). Only stretches made of repeated strings of ``least`` bytes are sorted,
+    each as a text of its own: what surrounds them is in no repeat. Built by prefix
+    doubling; prefixes never reach beyond the end of a stretch.
     """
-    codes = np.concatenate([np.append(t.astype(np.int64) + 1, 0) for t in texts])
+    joined = np.concatenate([np.append(t.astype(np.int64) + 1, 0) for t in texts])
     sizes = np.array([len(t) + 1 for t in texts])
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes)) - 1
+    room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(joined)) - 1
+    repeated = _repeated_windows(joined, np.flatnonzero(room >= least), least)
+    if len(repeated) == 0:
+        return joined, repeated, repeated
+    edges = np.zeros(len(joined) + 1, np.int64)
+    edges[repeated] += 1
+    edges[repeated + least] -= 1
+    covered = np.cumsum(edges)[:-1] > 0
+    closing = np.append(False, covered[:-1]) & ~covered
+    place = np.flatnonzero(covered | closing)
+    codes = np.where(covered[place], joined[place], 0)
+    closed = np.flatnonzero(codes == 0)
+    left = np.repeat(closed, np.diff(closed, prepend=-1)) - np.arange(len(codes))
     packed = np.zeros(len(codes), np.int64)
     for step in range(_PACKED):
         packed <<= 9
@@ -47,7 +71,7 @@ def enhanced_suffix_array(texts: list[np.ndarray], least: int) -> tuple[np.ndarr
     for _ in range(_PACKED - 1):
         a, b = np.minimum(one + shared, len(codes) - 1), np.minimum(two + shared, len(codes) - 1)
         shared += (codes[a] == codes[b]) & (shared < limit)
-    return codes, starts, np.append(0, np.minimum(shared, limit))[: len(starts)]
+    return joined, place[starts], np.append(0, np.minimum(shared, limit))[: len(starts)]
 
 
 def maximal_repeats(texts: list[np.ndarray], least: int) -> tuple[np.ndarray, Iterator[tuple[int, int, int]]]:
