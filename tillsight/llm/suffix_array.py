@@ -93,10 +93,16 @@ def maximal_repeats(texts: list[np.ndarray], least: int) -> tuple[np.ndarray, It
         before = np.where(starts > 0, codes[starts - 1], 0)
         joined = shared >= least
         edges = np.flatnonzero(np.diff(np.concatenate([[False], joined, [False]]).astype(np.int8)))
-        for first, end in zip(edges[::2] - 1, edges[1::2]):
+        if len(edges) == 0:
+            return
+        bounds = edges.copy()
+        bounds[::2] -= 1
+        padded = np.append(before, 0)
+        least_before, most_before = (f.reduceat(padded, bounds)[::2] for f in (np.minimum, np.maximum))
+        # where the same byte precedes every occurrence, all can be extended to the left
+        diverse = np.flatnonzero((least_before != most_before) | (least_before == 0))
+        for first, end in zip(bounds[::2][diverse].tolist(), bounds[1::2][diverse].tolist()):
             around = before[first:end]
-            if around[0] and (around == around[0]).all():
-                continue  # every occurrence can be extended to the left
             chars, lengths = around.tolist(), [*shared[first + 1 : end].tolist(), 0]
             stack: list[list[int]] = []  # length, begin, the byte before (0: they differ)
             for at, length in enumerate(lengths):
