@@ -26,6 +26,13 @@ def _feed(spark, root, scratch_dir, table, order_col, parts=4):
     return feed
 
 
+def _in_folder(spark, root, scratch_dir, table, parts=3):
+    """A tables folder in which ``table`` is a folder of several files."""
+    base = tempfile.mkdtemp(prefix="tables-", dir=scratch_dir)
+    spark.read.parquet(f"{root}/{BASE}/{table}.parquet").repartition(parts).write.parquet(f"{base}/{table}.parquet")
+    return base
+
+
 def _run_twice(fn, spark, root, paths, feed, **kw):
     """Run a job over the first file, then again, file by file, once the others have landed."""
     out, ck = paths
@@ -154,3 +161,13 @@ def test_late_rows_count(spark, scratch_dir):
     out, ck = jobs.job_paths(spark, "t-late-q", f"{scratch_dir}/late-limit")
     jobs.question_rate_limit_stream(spark, scratch_dir, out, ck, max_files=1, feed_dir=named)
     assert sorted((r.question_id, r.admitted) for r in spark.read.parquet(out).collect()) == [(1, True), (2, True)]
+
+
+def test_action_state_of_a_table_in_several_files(spark, root, scratch_dir):
+    got = streams.action_state_upsert_stream(spark, _in_folder(spark, root, scratch_dir, "action_log"))
+    assert_same(got, duck(f"{root}/{BASE}"), operations.CURRENT_ACTION_OUTCOME_SQL, ["action_id"])
+
+
+def test_anomaly_stream_of_a_table_in_several_files(spark, root, scratch_dir):
+    got = streams.streaming_anomaly_detection(spark, _in_folder(spark, root, scratch_dir, "live_ops"))
+    assert_same(got, duck(f"{root}/{BASE}"), streams.STREAMING_ANOMALY_DETECTION_SQL, ["seq", "metric"], {"z_score": 1e-9})
