@@ -171,3 +171,8 @@ def test_action_state_of_a_table_in_several_files(spark, root, scratch_dir):
 def test_anomaly_stream_of_a_table_in_several_files(spark, root, scratch_dir):
     got = streams.streaming_anomaly_detection(spark, _in_folder(spark, root, scratch_dir, "live_ops"))
     assert_same(got, duck(f"{root}/{BASE}"), streams.STREAMING_ANOMALY_DETECTION_SQL, ["seq", "metric"], {"z_score": 1e-9})
+
+
+def test_cooldown_stream_of_a_table_in_several_files(spark, root, scratch_dir):
+    got = streams.alert_cooldown_stream(spark, _in_folder(spark, root, scratch_dir, "alert_attempts"))
+    assert_same(got, duck(f"{root}/{BASE}"), operations.ALERT_COOLDOWN_SQL, ["attempt_id"])
