@@ -176,3 +176,8 @@ def test_anomaly_stream_of_a_table_in_several_files(spark, root, scratch_dir):
 def test_cooldown_stream_of_a_table_in_several_files(spark, root, scratch_dir):
     got = streams.alert_cooldown_stream(spark, _in_folder(spark, root, scratch_dir, "alert_attempts"))
     assert_same(got, duck(f"{root}/{BASE}"), operations.ALERT_COOLDOWN_SQL, ["attempt_id"])
+
+
+def test_landing_of_a_table_in_several_files(spark, root, scratch_dir):
+    got = streams.live_ops_stream_landing(spark, _in_folder(spark, root, scratch_dir, "live_ops"))
+    assert_same(got, duck(f"{root}/{BASE}"), streams.LIVE_OPS_STREAM_LANDING_SQL, ["seq"])
