@@ -181,3 +181,8 @@ def test_cooldown_stream_of_a_table_in_several_files(spark, root, scratch_dir):
 def test_landing_of_a_table_in_several_files(spark, root, scratch_dir):
     got = streams.live_ops_stream_landing(spark, _in_folder(spark, root, scratch_dir, "live_ops"))
     assert_same(got, duck(f"{root}/{BASE}"), streams.LIVE_OPS_STREAM_LANDING_SQL, ["seq"])
+
+
+def test_window_metrics_of_a_table_in_several_files(spark, root, scratch_dir):
+    got = streams.live_window_metrics(spark, _in_folder(spark, root, scratch_dir, "live_ops"))
+    assert_same(got, duck(f"{root}/{BASE}"), streams.LIVE_WINDOW_METRICS_SQL, ["window_start", "region", "product_id"], {"revenue": 1e-6})
