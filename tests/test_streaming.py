@@ -186,3 +186,8 @@ def test_landing_of_a_table_in_several_files(spark, root, scratch_dir):
 def test_window_metrics_of_a_table_in_several_files(spark, root, scratch_dir):
     got = streams.live_window_metrics(spark, _in_folder(spark, root, scratch_dir, "live_ops"))
     assert_same(got, duck(f"{root}/{BASE}"), streams.LIVE_WINDOW_METRICS_SQL, ["window_start", "region", "product_id"], {"revenue": 1e-6})
+
+
+def test_dedup_of_a_table_in_several_files(spark, root, scratch_dir):
+    got = streams.order_lines_stream_dedup(spark, _in_folder(spark, root, scratch_dir, "order_lines"))
+    assert_same(got, duck(f"{root}/{BASE}"), streams.ORDER_LINES_STREAM_DEDUP_SQL, ["line_id"])
