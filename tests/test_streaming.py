@@ -191,3 +191,8 @@ def test_window_metrics_of_a_table_in_several_files(spark, root, scratch_dir):
 def test_dedup_of_a_table_in_several_files(spark, root, scratch_dir):
     got = streams.order_lines_stream_dedup(spark, _in_folder(spark, root, scratch_dir, "order_lines"))
     assert_same(got, duck(f"{root}/{BASE}"), streams.ORDER_LINES_STREAM_DEDUP_SQL, ["line_id"])
+
+
+def test_rate_limit_stream_of_a_table_in_several_files(spark, root, scratch_dir):
+    got = streams.question_rate_limit_stream(spark, _in_folder(spark, root, scratch_dir, "user_questions"))
+    assert_same(got, duck(f"{root}/{BASE}"), operations.QUESTION_RATE_LIMIT_SQL, ["question_id"])
