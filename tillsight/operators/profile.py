@@ -60,7 +60,7 @@ def numeric_profile(lines: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> D
         F.skewness("value").alias("g1"),
     )
     counts = {r["column"]: r["count"] for r in moments.collect()}
-    quant = exact_quantiles(long, "column", "value", [0.25, 0.5, 0.75])
+    quant = exact_quantiles(long, "column", "value", [0.25, 0.5, 0.75], few_groups=True)
     qwide = quant.groupBy("column").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("p25"),
         F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median"),
@@ -189,7 +189,7 @@ def outlier_counts(lines: DataFrame, columns: list[str] = NUMERIC_COLUMNS, min_n
     moments = long.groupBy("column").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("s")
     )
-    quart = exact_quantiles(long, "column", "value", [0.25, 0.75])
+    quart = exact_quantiles(long, "column", "value", [0.25, 0.75], few_groups=True)
     fences = quart.groupBy("column").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.75, F.col("q"))).alias("q3"),
