@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tillsight.functions.quantiles import exact_quantiles
+from tillsight.plans import profiling
 
 
 def test_values_of_few_groups_stay_where_they_are(spark, scratch_dir):
@@ -27,3 +28,13 @@ def test_values_of_few_groups_stay_where_they_are(spark, scratch_dir):
         assert abs(row["q"] - (low + (group[min(int(place) + 1, len(group) - 1)] - low) * (place % 1))) < 1e-9
     assert len(rows) == 4
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def _joins_of_quartiles(df):
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if "Join Inner" in line and "_g#" in line]
+
+
+def test_outlier_counts_leave_values_where_they_are(spark, root):
+    joins = _joins_of_quartiles(profiling.outlier_counts(spark, f"{root}/sf0.001"))
+    assert joins and all("strategy=broadcast" in line for line in joins)
