@@ -2,8 +2,10 @@
 coverage; backtest folds and errors against a direct recomputation."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import duck, duck_rows, spark_rows
+from tillsight.operators import forecast
 from tillsight.plans import forecasts as q
 
 
@@ -84,3 +86,14 @@ def test_backtest_regular_series_mape(spark):
     for r in out:
         assert r["n_folds"] == 3 and r["points"] == 15
         assert r["mape"] < 0.25
+
+
+def test_series_are_computed_once(spark, scratch_dir):
+    """Made-up daily revenue: level, weekdays, trend and band read the written series."""
+    folder = f"{scratch_dir}/series-once"
+    spark.range(40).select(
+        F.lit("a").alias("s"), F.expr("date_add(DATE'2025-01-01', cast(id AS int))").alias("ds"), (F.col("id") % 7).cast("double").alias("y")
+    ).write.parquet(folder)
+    out = forecast.fit_and_forecast(spark.read.parquet(folder), ["s"], horizon=3)
+    assert out.count() == 43
+    assert not [file for file in out.inputFiles() if "series-once" in file]

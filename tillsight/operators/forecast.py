@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import utc_day
+from tillsight.functions.persist import materialize
 
 
 def daily_series(rows: DataFrame, keys: list[str], ts: str, value: str) -> DataFrame:
@@ -35,7 +36,10 @@ def daily_series(rows: DataFrame, keys: list[str], ts: str, value: str) -> DataF
 
 def fit_and_forecast(series: DataFrame, keys: list[str], horizon: int, trend_days: int = 28) -> DataFrame:
     """For every series (``keys``, ds, y): fitted history rows and ``horizon``
-    forecast rows with yhat, yhat_lower, yhat_upper (y_actual null ahead)."""
+    forecast rows with yhat, yhat_lower, yhat_upper (y_actual null ahead).
+
+    The series are written once, as level, weekdays, trend and band each read them."""
+    series = materialize(series)[0]
     by_key = Window.partitionBy(*keys).orderBy("ds")
     t = F.datediff("ds", F.lit("1970-01-01"))
     hist = series.withColumn("t", t).withColumn("dow", F.weekday("ds"))

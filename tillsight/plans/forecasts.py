@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.persist import materialize
 from tillsight.operators import forecast
 from tillsight.plans.common import order_lines, table
 
@@ -25,9 +26,11 @@ def demand_forecast_per_segment(spark: SparkSession, base: str) -> DataFrame:
     keys = ["region", "product_id"]
     lines = order_lines(spark, base).where(F.col("order_date").isNotNull() & F.col("amount").isNotNull())
     lines = lines.select(forecast.segment_column("region"), forecast.segment_column("product_id"), "order_date", "amount")
+    lines = materialize(lines)[0]
     top = forecast.top_segments(lines, keys, "amount", 6)
     chosen = lines.join(F.broadcast(top), keys)
     series = forecast.daily_series(chosen, keys, "order_date", "amount")
+    series = materialize(series)[0]
     long_enough = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("days")).where(F.col("days") >= 10).drop("days")
     out = forecast.fit_and_forecast(series.join(long_enough, keys), keys, horizon=14)
     return out.orderBy(*keys, "ds")
