@@ -92,8 +92,8 @@ def test_series_are_computed_once(spark, scratch_dir):
     """Made-up daily revenue: level, weekdays, trend and band read the written series."""
     folder = f"{scratch_dir}/series-once"
     spark.range(40).select(
-        F.lit("a").alias("s"), F.expr("date_add(DATE'2025-01-01', cast(id AS int))").alias("ds"), (F.col("id") % 7).cast("double").alias("y")
+        F.lit("a").alias("shop"), F.expr("date_add(DATE'2025-01-01', cast(id AS int))").alias("ds"), (F.col("id") % 7).cast("double").alias("y")
     ).write.parquet(folder)
-    out = forecast.fit_and_forecast(spark.read.parquet(folder), ["s"], horizon=3)
+    out = forecast.fit_and_forecast(spark.read.parquet(folder), ["shop"], horizon=3)
     assert out.count() == 43
     assert not [file for file in out.inputFiles() if "series-once" in file]
