@@ -2,6 +2,7 @@
 analytics tables they are built from."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -116,3 +117,9 @@ def test_ranked_and_calendar(spark, root):
         cats = [r["category"] for r in cal if r["week_start"] == w]
         assert len(cats) == len(set(cats)) <= 4
     assert len({r["bandit_arm"] for r in cal}) == len(cal)
+
+
+def test_recommendations_are_computed_once(spark, root):
+    """Ranking reads the written list, not the analyses behind it."""
+    ranked = q.ranked_recommendations(spark, f"{root}/sf0.001")
+    assert len({os.path.dirname(file) for file in ranked.inputFiles()}) == 1

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import actions, customers, products, recommend, trend
-from tillsight.plans.common import order_lines, shared_order_lines, table
+from tillsight.plans.common import order_lines, raw_order_lines, shared_order_lines, table
 
 
 def recs_from_rfm(spark: SparkSession, base: str) -> DataFrame:
@@ -71,7 +71,7 @@ def ranked_recommendations(spark: SparkSession, base: str) -> DataFrame:
 
 def action_calendar(spark: SparkSession, base: str) -> DataFrame:
     """Eight-week action calendar starting the Monday after the latest order."""
-    latest = order_lines(spark, base).select(F.max("order_date")).scalar()
+    latest = raw_order_lines(spark, base).select(F.max("order_date")).scalar()
     return recommend.calendar(ranked_recommendations(spark, base), latest, weeks=8)
 
 
