@@ -123,3 +123,8 @@ def test_recommendations_are_computed_once(spark, root):
     """Ranking reads the written list, not the analyses behind it."""
     ranked = q.ranked_recommendations(spark, f"{root}/sf0.001")
     assert len({os.path.dirname(file) for file in ranked.inputFiles()}) == 1
+
+
+def test_gantt_reads_the_written_recommendations(spark, root):
+    bars = q.calendar_gantt(spark, f"{root}/sf0.001")
+    assert len({os.path.dirname(file) for file in bars.inputFiles()}) == 1
