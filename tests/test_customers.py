@@ -29,3 +29,8 @@ def test_matches_sql(spark, root, folder, query, sql, key, tol):
 def test_scores_need_no_sort(spark, root):
     plan = q.rfm_segments(spark, f"{root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan and "Window" not in plan and "Exchange" not in plan
+
+
+def test_retention_grid_is_built_from_written_counts(spark, root):
+    got = q.cohort_retention(spark, f"{root}/sf0.001")
+    assert "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString()

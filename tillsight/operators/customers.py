@@ -156,7 +156,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     Lines are reduced to distinct (customer, month) pairs first, so the rest of
     the job handles at most one row per customer and month however many lines
     a customer has. The grid is every cohort times every offset that occurs;
-    empty cells are 0.
+    empty cells are 0. It is built from the written counts, a few per month.
     """
     months = (
         lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
@@ -172,6 +172,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
         .groupBy("cohort", offset.alias("offset"))
         .agg(F.count(F.lit(1)).alias("customers"))
     )
+    cells, _ = materialize(cells)
     offsets = sorted(r[0] for r in cells.select("offset").distinct().collect())
     cohorts = cells.where(F.col("offset") == 0).select("cohort", F.col("customers").alias("base"))
     grid = cohorts.select(
