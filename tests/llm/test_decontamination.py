@@ -59,3 +59,12 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert [(r.n_words, r.n_hit, r.contaminated) for r in benchmark_overlap(docs, items).collect()] == [(2, 0, False)]
     assert benchmark_overlap(docs.limit(0), items).count() == 0
+
+
+def test_texts_pass_through_python_once(spark):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "b c")], "item_id long, text string")
+    found = benchmark_overlap(docs, items)
+    # every further step in Python holds one more worker per running task
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert [(r.n_hit, r["items"]) for r in found.collect()] == [(2, ["7"])]
