@@ -12,3 +12,8 @@ def test_a_task_holds_a_bounded_number_of_lines(spark):
     per_task = unique.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert per_task.sum() == 4_000_000
     assert per_task.max() < 550_000
+
+
+def test_copies_are_dropped_after_the_shuffle_only(spark):
+    plan = unique_lines(spark.range(100).withColumnRenamed("id", "line_id"))._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
