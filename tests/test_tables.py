@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tillsight.plans.common import shared_order_lines
 from tillsight.sources.tables import unique_lines
 
 
@@ -17,3 +18,9 @@ def test_a_task_holds_a_bounded_number_of_lines(spark):
 def test_copies_are_dropped_after_the_shuffle_only(spark):
     plan = unique_lines(spark.range(100).withColumnRenamed("id", "line_id"))._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_shared_lines_hold_the_named_columns(spark, root):
+    lines = shared_order_lines(spark, f"{root}/sf0.001", ["order_id", "amount"])
+    assert lines.columns == ["order_id", "amount"]
+    assert lines.count() == shared_order_lines(spark, f"{root}/sf0.001").count()

@@ -45,8 +45,12 @@ def recs_from_seasonality(spark: SparkSession, base: str) -> DataFrame:
     return recommend.from_seasonality(trend.seasonality(order_lines(spark, base)))
 
 
+# What the analyses behind the recommendations read of an order line.
+_LINE_COLUMNS = ["order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price", "amount"]
+
+
 def _all_recs(spark: SparkSession, base: str) -> DataFrame:
-    lines = shared_order_lines(spark, base)
+    lines = shared_order_lines(spark, base, _LINE_COLUMNS)
     catalog = table(spark, base, "product_catalog")
     parts = [
         recommend.from_rfm(customers.rfm_segment_counts(customers.rfm(lines))),
